@@ -21,6 +21,8 @@ def oracle(name: str, table_dir: str) -> pd.DataFrame:
 
 def _cell(v):
     """Normalise one value; pandas shows a null double as NaN, so NaN compares as null."""
+    if isinstance(v, dict):
+        return [_cell(x) for x in v.values()]
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return [_cell(x) for x in list(v)]
     if v is None or v is pd.NaT or v is pd.NA:
@@ -35,6 +37,8 @@ def _cell(v):
 
 
 def _same(a, b, rel: float) -> bool:
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
