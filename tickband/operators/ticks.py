@@ -10,6 +10,8 @@ from tickband.functions.parsing import decimal_value, message_fields, strip_spac
 from tickband.functions.times import batch_id, batch_start_millis
 
 RECORD_ID = ["msg_partition", "msg_offset"]
+PARSED_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "msg_value", "key", "ticker", "timeissued", "price",
+                  "price_text", "error", "topic", "msg_key"]
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
@@ -25,15 +27,16 @@ def parse_records(messages: DataFrame) -> DataFrame:
     """Parse each delivered row into key, ticker, timeissued, price and error.
 
     The message is split at every comma with no quoting; fields after the
-    fourth are ignored. The price is the fourth field trimmed of surrounding
+    fourth are ignored. Columns other than the topic's own are carried along. The price is the fourth field trimmed of surrounding
     white space and read as a finite decimal number. ``error`` is null for a
     valid tick, ``too_few_fields`` for fewer than four fields (a null value
     has none) and ``bad_price`` otherwise. ``price_text`` keeps the trimmed
     price field for writers of history rows.
     """
     # Staged projections: each intermediate is computed once and reused.
+    extra = [c for c in messages.columns if c not in PARSED_COLUMNS]
     staged = messages.select(
-        "msg_partition", "msg_offset", "msg_ts", "msg_value", message_fields(F.col("msg_value")).alias("_parts")
+        "msg_partition", "msg_offset", "msg_ts", "msg_value", *extra, message_fields(F.col("msg_value")).alias("_parts")
     ).withColumns(
         {"_n": F.coalesce(F.size("_parts"), F.lit(0)), "_text": strip_space(F.get(F.col("_parts"), 3))}
     ).withColumn("_value", decimal_value(F.col("_text")))
@@ -49,6 +52,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
         F.when(F.col("error").isNull(), F.col("_value")).alias("price"),
         F.when(F.col("error").isNull(), F.col("_text")).alias("price_text"),
         "error",
+        *extra,
     )
 
 
