@@ -50,3 +50,18 @@ def test_asof_small_buckets_match_hourly(spark, sf001):
     for chars in (10, 16, 4):
         other = asof_bands(ticks, hist, prefix_chars=chars)
         assert_frames_match(other, base, key=RECORD, columns=RECORD + ["n", "mean", "sd", "lower", "upper"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_replay_with_history_append(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_frames_match(
+        R.replay_with_history_append(spark, d), oracle("replay_with_history_append", d), key=RECORD,
+        loose=near_bound,
+    )
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_incremental_latest_n(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    assert_frames_match(R.incremental_latest_n(spark, d), oracle("incremental_latest_n", d), key=["rowkey"])

@@ -34,20 +34,28 @@ SIGNALS = ("SELL", "BUY", "BOTH")
 ALL_SIGNALS = ("SELL", "BUY", "BOTH", "HOLD", "NO_BAND", "NO_HISTORY")
 
 
-def work_dir(spark: SparkSession) -> str:
-    """A fresh folder for job outputs under the cluster's shared checkpoint folder.
-
-    The shared folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Only when neither is set, as in a local test
-    session, a scratch folder is created and registered as the checkpoint
-    directory.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs.
+
+    It comes from the session's ``spark.checkpoint.dir`` (or a checkpoint
+    folder already set on the context), which a cluster points at shared
+    storage. Only when neither is set, as in a local test session, a scratch
+    folder is created; a warning says so, since such a folder is local to
+    one machine.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = tempfile.mkdtemp(prefix="tickband-")
-        spark.sparkContext.setCheckpointDir(base)
         log.warning("spark.checkpoint.dir is unset; using local scratch folder %s", base)
-    return f"{base.rstrip('/')}/tickband-{uuid.uuid4().hex}"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession) -> str:
+    """A fresh folder for one run's outputs under the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tickband-{uuid.uuid4().hex}"
 
 
 def table_path(table_dir: str, name: str) -> str:

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickband.config import DEFAULTS, SIGNALS
+from tickband.config import DEFAULTS, SIGNALS, ensure_checkpoint_dir
 from tickband.functions.times import batch_start
+from tickband.operators import appending as AP
 from tickband.operators import bands as B
 from tickband.operators import documents as D
 from tickband.operators import monitoring as M
@@ -142,3 +143,50 @@ def backtest_summary_by_ticker(spark: SparkSession, table_dir: str) -> DataFrame
     return summary.withColumn(
         "signal_rate", ((F.col("sell") + F.col("buy") + F.col("both")) / F.col("rows")).cast("double")
     )
+
+
+def replay_with_history_append(spark: SparkSession, table_dir: str, lookback: int = DEFAULTS.lookback,
+                               z: float = DEFAULTS.z) -> DataFrame:
+    """Replay where each batch's valid ticks join the history before the next batch.
+
+    Every valid tick is scored against the band its batch sees: the stored
+    history plus the ticks written by earlier batches (a later write of a
+    key replaces the earlier row). See :mod:`tickband.operators.appending`.
+    """
+    valid = T.with_batch(I.valid(spark, table_dir))
+    versions = AP.history_versions(I.history(spark, table_dir), AP.written_ticks(valid))
+    bands = AP.bands_at_batches(versions, valid, lookback, z)
+    ticks = valid.select("batch_id", *I.TICK_COLUMNS)
+    return B.classify(AP.with_band_columns(ticks, bands)).select("batch_id", *I.SCORED_COLUMNS)
+
+
+def incremental_latest_n(spark: SparkSession, table_dir: str, lookback: int = DEFAULTS.lookback,
+                         batches_per_step: int = 43_200) -> DataFrame:
+    """Compact history state, carried forward step by step through the replay.
+
+    The state is ``latest_n`` of the stored history: ``lookback`` rows per
+    ticker. Each step takes the rows written by a run of replay batches
+    (``batches_per_step`` of them, a UTC day of 2-second batches by
+    default; the last write of a key wins) and advances the state with
+    :func:`~tickband.operators.appending.advance_latest_n`. Each step's
+    state is checkpointed, so lineage stays short and a lost executor
+    recomputes one step only. The final state equals ``latest_n`` of the
+    history after every batch.
+    """
+    valid = T.with_batch(I.valid(spark, table_dir))
+    written = AP.written_ticks(valid).withColumn("step", F.floor(F.col("batch_id") / batches_per_step))
+    history = I.history(spark, table_dir)
+    ensure_checkpoint_dir(spark)
+    state = B.latest_n(history, lookback).checkpoint()
+    steps = [r["step"] for r in written.select("step").distinct().orderBy("step").collect()]
+    last = F.max_by(F.struct("ticker", "timeissued", "price"), F.col("batch_id")).alias("v")
+    for step in steps:
+        upto = written.where(F.col("step") <= step)
+        changes = (
+            upto.where(F.col("step") == step).groupBy(F.col("key").alias("rowkey")).agg(last)
+            .select("rowkey", "v.*")
+        )
+        current = upto.groupBy(F.col("key").alias("rowkey")).agg(last).select("rowkey", "v.*")
+        history_now = history.join(current.select("rowkey"), "rowkey", "left_anti").unionByName(current)
+        state = AP.advance_latest_n(state, changes, history_now, lookback).checkpoint()
+    return state.select("rowkey", "ticker", "timeissued", "price", F.col("rank").cast("int").alias("rank"))
