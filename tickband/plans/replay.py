@@ -64,20 +64,22 @@ def largest_batches(spark: SparkSession, table_dir: str, top: int = 20) -> DataF
     )
 
 
-def batch_profile(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per replay batch: records, valid, rejected, tickers, signals and documents saved.
+def profile_batches(parsed: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per replay batch of parsed records: records, valid, rejected, tickers, signals, documents.
 
-    Document counts come from per-(batch, ticker) tick and signal counts, so
-    the literal fan-out is counted as a sum of products without producing
-    the saved copies.
+    ``parsed`` is the parse result of distinct records with ``msg_ts``;
+    ``bands`` the band table. Document counts come from per-(batch,
+    ticker) tick and signal counts, so the literal fan-out is counted as a
+    sum of products without producing the saved copies.
     """
-    recs = T.with_batch(I.parsed(spark, table_dir))
+    recs = T.with_batch(parsed)
     base = recs.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("error").isNull()).alias("valid"),
         F.count_if(F.col("error").isNotNull()).alias("rejected"),
     )
-    scored = scored_replay(spark, table_dir)
+    ticks = T.valid_ticks(recs).select(*I.TICK_COLUMNS, "batch_id")
+    scored = B.classify(B.band_lookup(ticks, bands))
     per_ticker = scored.groupBy("batch_id", "ticker").agg(
         F.count(F.lit(1)).alias("ticks"), F.count_if(F.col("signal").isin(*SIGNALS)).alias("signals")
     )
@@ -108,6 +110,11 @@ def batch_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def batch_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per replay batch: records, valid, rejected, tickers, signals and documents saved."""
+    return profile_batches(I.parsed(spark, table_dir), I.bands(spark, table_dir))
+
+
 def band_asof(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every valid tick with the band of its ticker's history issued strictly before it."""
     ticks = I.valid(spark, table_dir).select(*I.TICK_COLUMNS)
