@@ -38,13 +38,22 @@ def write_batch_slices(df: DataFrame, root: str, batch_col: str = "batch_id", fm
 
 
 def read_slices(spark: SparkSession, root: str, schema_of: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read every batch slice written under ``root`` (empty when nothing was written)."""
-    try:
+    """Read every batch slice written under ``root`` (empty when nothing was written).
+
+    With ``schema_of`` the columns get the written types back: partition
+    discovery would otherwise infer the slice column's type from folder names.
+    """
+    if schema_of is None:
         return spark.read.format(fmt).load(root)
+    try:
+        read = spark.read.format(fmt).load(root)
     except Exception:
-        if schema_of is None:
-            raise
         return spark.createDataFrame([], schema_of.schema)
+    have = {f.name: f.dataType.simpleString() for f in read.schema.fields}
+    return read.select(*[
+        F.col(f.name) if have.get(f.name) == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in schema_of.schema.fields
+    ])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
