@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -31,6 +32,8 @@ def _cell(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is not None else v
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return v.item()
     return v
