@@ -407,3 +407,23 @@ SELECT * FROM latest
 UNION ALL
 SELECT _id, priceInfo, operation FROM price_documents
 WHERE priceInfo.key IS NULL OR priceInfo.key NOT IN (SELECT _id FROM latest)"""
+
+DAILY_BANDS = _with(_HISTORY) + f""",
+days AS (
+    SELECT DISTINCT ticker, substr(timeissued, 1, 10) AS day FROM hist
+    WHERE ticker IS NOT NULL AND timeissued IS NOT NULL AND try_strptime(substr(timeissued, 1, 10), '%Y-%m-%d') IS NOT NULL
+), probes AS (
+    SELECT ticker, day, strftime(CAST(day AS DATE) + 1, '%Y-%m-%d') AS until FROM days
+), candidates AS (
+    SELECT d.ticker, d.day, h.p,
+           row_number() OVER (PARTITION BY d.ticker, d.day ORDER BY h.timeissued DESC, h.rowkey DESC) AS r
+    FROM probes d JOIN hist h ON h.ticker = d.ticker AND h.timeissued IS NOT NULL AND h.timeissued < d.until
+), stats AS (
+    SELECT ticker, day, {_STATS} FROM candidates WHERE r <= 14 GROUP BY ticker, day
+), banded AS (
+    SELECT *, mean - 1.645 * sd AS lower, mean + 1.645 * sd AS upper FROM stats
+)
+SELECT ticker, day, n, mean, sd, lower, upper,
+       mean - lag(mean) OVER (PARTITION BY ticker ORDER BY day) AS mean_change,
+       (upper - lower) - lag(upper - lower) OVER (PARTITION BY ticker ORDER BY day) AS width_change
+FROM banded"""

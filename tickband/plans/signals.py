@@ -142,3 +142,40 @@ def band_parameter_sweep(spark: SparkSession, table_dir: str, lookbacks=(7, 14,
         F.col("lookback").cast("int").alias("lookback"), F.col("z").cast("double").alias("z"), "ticks",
         "sell", "buy", "both", "hold", "no_band", "no_history",
     )
+
+
+def daily_bands(spark: SparkSession, table_dir: str, lookback: int = DEFAULTS.lookback,
+                z: float = DEFAULTS.z) -> DataFrame:
+    """Each ticker's band as it stood at the end of every issue day of its history.
+
+    For every ticker and day (the first ten characters of the issue time)
+    with stored rows, the band of its ``lookback`` newest rows issued before
+    the next day, compared as text, plus how far the centre and the width
+    moved since the ticker's previous such day. Probes at the next day's
+    date text run through the look-ahead-free trailing operator, so a
+    ticker's history is never sorted in one task; the day-over-day change
+    is a window over one ticker's days, bounded by the calendar span.
+    """
+    from pyspark.sql import Window
+
+    from tickband.operators import trailing as R
+
+    hist = I.history_prices(spark, table_dir)
+    days = (
+        hist.where(F.col("ticker").isNotNull() & F.col("timeissued").isNotNull())
+        .select("ticker", F.substring("timeissued", 1, 10).alias("day"))
+        .distinct()
+        .withColumn("start", F.try_to_timestamp(F.col("day"), F.lit("yyyy-MM-dd")))
+        .where(F.col("start").isNotNull())
+    )
+    probes = days.select(
+        "ticker", "day", F.date_format(F.date_add(F.to_date("start"), 1), "yyyy-MM-dd").alias("timeissued")
+    )
+    bands = R.asof_bands(probes, hist, lookback, z).select("ticker", "day", *B.BAND_COLUMNS)
+    previous = Window.partitionBy("ticker").orderBy("day")
+    width = F.col("upper") - F.col("lower")
+    return bands.select(
+        "ticker", "day", *B.BAND_COLUMNS,
+        (F.col("mean") - F.lag("mean").over(previous)).alias("mean_change"),
+        (width - F.lag(width).over(previous)).alias("width_change"),
+    )
