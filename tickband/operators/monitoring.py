@@ -22,11 +22,10 @@ def signal_summary(scored: DataFrame, *keys) -> DataFrame:
 def with_total(counts: DataFrame, column: str, total_name: str) -> DataFrame:
     """Attach the grand total of ``column`` to every row.
 
-    The total is a global aggregate, exactly one row, so broadcasting it is
-    bounded whatever the data size; it is joined on a constant key.
+    The total is a scalar subquery: one value, computed once and shipped to
+    every task, whatever the data size.
     """
-    total = counts.agg(F.sum(column).alias(total_name)).withColumn("_one", F.lit(1))
-    return counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    return counts.withColumn(total_name, counts.agg(F.sum(column)).scalar())
 
 
 def ticker_activity(valid: DataFrame) -> DataFrame:
