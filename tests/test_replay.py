@@ -50,6 +50,20 @@ def test_asof_small_buckets_match_hourly(spark, sf001):
     for chars in (10, 16, 4):
         other = asof_bands(ticks, hist, prefix_chars=chars)
         assert_frames_match(other, base, key=RECORD, columns=RECORD + ["n", "mean", "sd", "lower", "upper"])
+    # Widths chosen per ticker: a tiny row target sends busy tickers to minute and second buckets.
+    for rows in (3, 200):
+        other = asof_bands(ticks, hist, bucket_rows=rows)
+        assert_frames_match(other, base, key=RECORD, columns=RECORD + ["n", "mean", "sd", "lower", "upper"])
+
+
+def test_rolling_bucket_widths_agree(spark, sf001):
+    from tickband.operators.trailing import rolling_bands
+    from tickband.plans import inputs as I
+
+    hist = I.history_prices(spark, sf001)
+    base = rolling_bands(hist, prefix_chars=13).toPandas()
+    for rows in (2, 50):
+        assert_frames_match(rolling_bands(hist, bucket_rows=rows), base, key=["rowkey"])
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

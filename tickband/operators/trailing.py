@@ -7,7 +7,10 @@ in replays). A rolling backtest gives every history row the band of the
 
 A window partitioned by ticker alone would sort a hot ticker's whole
 history in one task. Instead rows are partitioned by ``(ticker, bucket)``,
-where the bucket is a prefix of the issue-time text (an hour by default).
+where the bucket is a prefix of the issue-time text. Its width is chosen
+per ticker: an hour, or a minute or a second for tickers whose busiest hour
+holds more than ``bucket_rows`` rows, so no bucket grows with the data rate
+of a hot ticker beyond what one task handles.
 A text prefix preserves text order, so all rows of an earlier bucket come
 before all rows of a later one. Each bucket partition receives a *carry*:
 the ``lookback`` newest history rows of all earlier buckets, found from the
@@ -29,11 +32,43 @@ from pyspark.sql import functions as F
 from tickband.config import DEFAULTS
 from tickband.operators.bands import BAND_COLUMNS, add_band, stat_columns
 
-HOUR_PREFIX = 13  # 'YYYY-MM-DDTHH' or 'YYYY-MM-DD HH'
+# Issue-time prefixes that cut buckets: 'YYYY-MM-DDTHH', then minute, then second.
+HOUR_PREFIX = 13
+MINUTE_PREFIX = 16
+SECOND_PREFIX = 19
+BUCKET_ROWS = 200_000  # target rows per (ticker, bucket) when widths are chosen per ticker
 
 
-def _bucket(prefix_chars: int):
-    return F.substring(F.col("timeissued"), 1, prefix_chars)
+def _bucketed(hist: DataFrame, probes: DataFrame | None, prefix_chars: int | None,
+              bucket_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Add ``bucket`` to history and probe rows.
+
+    A fixed ``prefix_chars`` cuts every ticker alike. Otherwise each ticker
+    gets the widest of hour, minute and second buckets whose busiest hour
+    stays within ``bucket_rows`` (per minute or second, assuming the hour's
+    rows spread at least as evenly as over its minutes or seconds). The
+    sizing table has one row per ticker.
+    """
+    if prefix_chars is not None:
+        cut = F.substring(F.col("timeissued"), 1, prefix_chars)
+        return hist.withColumn("bucket", cut), None if probes is None else probes.withColumn("bucket", cut)
+    hour = F.substring(F.col("timeissued"), 1, HOUR_PREFIX).alias("hour")
+    hours = hist.select("ticker", hour)
+    if probes is not None:
+        hours = hours.unionByName(probes.select("ticker", hour))
+    peaks = hours.groupBy("ticker", "hour").count().groupBy("ticker").agg(F.max("count").alias("peak"))
+    chars = (
+        F.when(F.col("peak") <= bucket_rows, HOUR_PREFIX)
+        .when(F.col("peak") <= bucket_rows * 60, MINUTE_PREFIX)
+        .otherwise(SECOND_PREFIX)
+    )
+    sizing = peaks.select("ticker", chars.alias("chars"))
+    cut = F.substr(F.col("timeissued"), F.lit(1), F.coalesce(F.col("chars"), F.lit(HOUR_PREFIX)))
+
+    def with_cut(df: DataFrame) -> DataFrame:
+        return df.join(sizing, "ticker", "left").withColumn("bucket", cut).drop("chars")
+
+    return with_cut(hist), None if probes is None else with_cut(probes)
 
 
 def _carry(hist: DataFrame, probe_buckets: DataFrame, lookback: int) -> DataFrame:
@@ -90,7 +125,8 @@ def _frame_stats(rows: DataFrame, lo: int, hi: int, z: float) -> DataFrame:
 
 
 def asof_bands(ticks: DataFrame, history: DataFrame, lookback: int = DEFAULTS.lookback,
-               z: float = DEFAULTS.z, prefix_chars: int = HOUR_PREFIX) -> DataFrame:
+               z: float = DEFAULTS.z, prefix_chars: int | None = None,
+               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Band of each tick from its ticker's history issued strictly before it.
 
     ``ticks`` needs ticker and timeissued plus any columns to keep;
@@ -100,9 +136,8 @@ def asof_bands(ticks: DataFrame, history: DataFrame, lookback: int = DEFAULTS.lo
     hist = (
         history.where(F.col("ticker").isNotNull() & F.col("timeissued").isNotNull())
         .select("ticker", "timeissued", "rowkey", "p")
-        .withColumn("bucket", _bucket(prefix_chars))
     )
-    probes = ticks.withColumn("bucket", _bucket(prefix_chars))
+    hist, probes = _bucketed(hist, ticks, prefix_chars, bucket_rows)
     probe_buckets = probes.select("ticker", "bucket").distinct()
     carry = _carry(hist, probe_buckets, lookback).select(
         "ticker", "bucket", F.explode("carry").alias("c")
@@ -126,18 +161,15 @@ def asof_bands(ticks: DataFrame, history: DataFrame, lookback: int = DEFAULTS.lo
 
 
 def rolling_bands(history: DataFrame, lookback: int = DEFAULTS.lookback, z: float = DEFAULTS.z,
-                  prefix_chars: int = HOUR_PREFIX) -> DataFrame:
+                  prefix_chars: int | None = None, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Each history row with a usable price, with the band of the rows before it.
 
     Order per ticker: issue time text ascending with nulls first, then row
     key. The ``lookback`` preceding rows count whatever their prices; only
     usable prices enter the statistics.
     """
-    hist = (
-        history.where(F.col("ticker").isNotNull())
-        .select("ticker", "timeissued", "rowkey", "p")
-        .withColumn("bucket", _bucket(prefix_chars))
-    )
+    hist = history.where(F.col("ticker").isNotNull()).select("ticker", "timeissued", "rowkey", "p")
+    hist, _ = _bucketed(hist, None, prefix_chars, bucket_rows)
     probe_buckets = hist.where(F.col("p").isNotNull()).select("ticker", "bucket").distinct()
     carry = _carry(hist, probe_buckets, lookback).select(
         "ticker", "bucket", F.explode("carry").alias("c")

@@ -3,7 +3,8 @@
 Micro-batch outputs are written as one slice per batch: a dynamic partition
 overwrite of ``batch_id=N`` replaces whatever an earlier attempt of the same
 batch wrote, so retries never duplicate rows and a batch with no rows
-writes nothing. Merged tables (upserts) are written whole to a new folder.
+writes nothing. Merged tables (upserts) are written whole to a new folder,
+and a folder that already exists is left untouched.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ def read_slices(spark: SparkSession, root: str, schema_of: DataFrame | None = No
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a whole table to a new folder, replacing any earlier copy there."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Write a whole table to a new folder; an existing folder is never replaced."""
+    df.write.mode("errorifexists").format(fmt).save(path)
 
 
 def document_id(partition: Column, offset: Column) -> Column:
