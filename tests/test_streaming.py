@@ -123,3 +123,20 @@ def test_empty_batch_writes_nothing(spark, live):
     job = SignalJob(history_path=live["history"], out_root=live["out"])
     job.process(empty, 0)
     assert not any(os.path.exists(p) for p in job.outputs().values())
+
+
+def test_bucketed_history_is_pruned_per_batch(spark, sf001, tmp_path):
+    from tickband.sinks.files import write_history
+
+    path = str(tmp_path / "history")
+    stored = spark.read.parquet(os.path.join(sf001, "price_history.parquet"))
+    write_history(stored, path, buckets=8)
+    plain = SignalJob(history_path=os.path.join(sf001, "price_history.parquet"), out_root=str(tmp_path / "a"))
+    bucketed = SignalJob(history_path=path, out_root=str(tmp_path / "b"), history_buckets=8)
+    tickers = spark.createDataFrame([("QZV",), ("QZVX",), ("nope",)], "ticker string")
+    got = bucketed.history_for(spark, tickers)
+    assert_frames_match(got, plain.history_for(spark, tickers).toPandas(), key=["rowkey"])
+    scans = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    filters = scans[0][scans[0].find("PartitionFilters"):scans[0].find("PushedFilters")]
+    assert "ticker_bucket" in filters and (" IN (" in filters or " = " in filters), filters
+    assert got.select("ticker").distinct().count() == 2

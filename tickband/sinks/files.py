@@ -69,3 +69,26 @@ def document_id(partition: Column, offset: Column) -> Column:
     and the same on every retry, so re-saving a record replaces it.
     """
     return F.concat(F.lpad(F.hex(partition), 8, "0"), F.lpad(F.hex(offset), 16, "0"))
+
+
+def ticker_bucket(ticker: Column, buckets: int) -> Column:
+    """Hash bucket of a ticker, the partition column of a bucketed history."""
+    return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")
+
+
+def write_history(history: DataFrame, path: str, buckets: int, fmt: str = "parquet") -> None:
+    """Write a wide-column history (rowkey, PRICE_INFO) partitioned by ticker bucket.
+
+    A reader that needs a few tickers then lists only their buckets'
+    folders, so the live job's per-batch history read scales with the
+    tickers of the batch, not with the whole history. The folder must not
+    exist yet.
+    """
+    (
+        history.withColumn("ticker_bucket", ticker_bucket(F.col("PRICE_INFO.ticker"), buckets))
+        .repartition("ticker_bucket")
+        .write.mode("errorifexists")
+        .partitionBy("ticker_bucket")
+        .format(fmt)
+        .save(path)
+    )

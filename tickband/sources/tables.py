@@ -65,9 +65,8 @@ def read_tick_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TICK_MESSAGE_SCHEMA).parquet(path)
 
 
-def read_wide_table(spark: SparkSession, path: str, catalog: dict | str, fmt: str = "parquet",
-                    options: dict | None = None) -> DataFrame:
-    """Read a wide-column table through a catalog as flat, named, typed columns.
+def apply_catalog(raw: DataFrame, catalog: dict | str) -> DataFrame:
+    """Flat, named, typed columns of a stored wide-column table through its catalog.
 
     The stored form has the row key in a column named after the catalog's
     ``rowkey`` column and one struct column per column family. A column of the
@@ -75,7 +74,6 @@ def read_wide_table(spark: SparkSession, path: str, catalog: dict | str, fmt: st
     ``family.qualifier``. Names are case-sensitive.
     """
     cat = json.loads(catalog) if isinstance(catalog, str) else catalog
-    raw = spark.read.format(fmt).options(**(options or {})).load(path)
     columns = []
     for name, spec in cat["columns"].items():
         if spec["cf"] == "rowkey":
@@ -86,11 +84,29 @@ def read_wide_table(spark: SparkSession, path: str, catalog: dict | str, fmt: st
     return raw.select(*columns)
 
 
+def read_wide_table(spark: SparkSession, path: str, catalog: dict | str, fmt: str = "parquet",
+                    options: dict | None = None) -> DataFrame:
+    """Read a wide-column table through a catalog as flat, named, typed columns.
+
+    The stored form has the row key in a column named after the catalog's
+    ``rowkey`` column and one struct column per column family. A column of the
+    ``rowkey`` family maps to that key column; every other column maps to
+    ``family.qualifier``. Names are case-sensitive.
+    """
+    raw = spark.read.format(fmt).options(**(options or {})).load(path)
+    return apply_catalog(raw, catalog)
+
+
 def history_scan(spark: SparkSession, path: str) -> DataFrame:
     """Price history as ``rowkey, ticker, timeissued, price``, all text as stored."""
     return read_wide_table(spark, path, HISTORY_CATALOG)
 
 
+def history_scan_of(raw: DataFrame) -> DataFrame:
+    """The history catalog applied to an already loaded (for instance pruned) stored table."""
+    return apply_catalog(raw, HISTORY_CATALOG)
+
+
 def document_scan(spark: SparkSession, path: str, fmt: str = "parquet",
                   options: dict | None = None, report: bool = True) -> DataFrame:
     """Load the document collection with its nested schema.
