@@ -74,7 +74,7 @@ def lag_quantiles(valid: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999), accuracy:
     )
 
 
-def approx_tickers_per_day(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_tickers_per_day(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct tickers per UTC arrival day (HyperLogLog++ sketch)."""
     return valid.groupBy(utc_day(F.col("msg_ts")).alias("day")).agg(
         F.approx_count_distinct("ticker", rsd).alias("tickers")

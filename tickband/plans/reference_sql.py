@@ -427,3 +427,7 @@ SELECT ticker, day, n, mean, sd, lower, upper,
        mean - lag(mean) OVER (PARTITION BY ticker ORDER BY day) AS mean_change,
        (upper - lower) - lag(upper - lower) OVER (PARTITION BY ticker ORDER BY day) AS width_change
 FROM banded"""
+
+# The common table expressions of parsed records (``rec``) and valid ticks
+# (``ticks``), for statements of other facts about the feed.
+WITH_TICKS = _with(_RECORDS)

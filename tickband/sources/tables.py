@@ -49,7 +49,7 @@ DOCUMENT_SCHEMA = T.StructType(
 # Catalog of the wide-column price history: the row key plus three text
 # qualifiers of the case-sensitive PRICE_INFO column family.
 HISTORY_CATALOG = {
-    "table": {"namespace": "default", "name": "MARKETDATAHBASEBATCH"},
+    "table": {"namespace": "default", "name": "price_history"},
     "rowkey": "key",
     "columns": {
         "rowkey": {"cf": "rowkey", "col": "key", "type": "string"},
