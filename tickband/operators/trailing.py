@@ -8,9 +8,9 @@ in replays). A rolling backtest gives every history row the band of the
 A window partitioned by ticker alone would sort a hot ticker's whole
 history in one task. Instead rows are partitioned by ``(ticker, bucket)``,
 where the bucket is a prefix of the issue-time text. Its width is chosen
-per ticker: an hour, or a minute or a second for tickers whose busiest hour
-holds more than ``bucket_rows`` rows, so no bucket grows with the data rate
-of a hot ticker beyond what one task handles.
+from the data: an hour, or a minute or a second when some ticker's busiest
+hour holds more than ``bucket_rows`` rows, so no bucket grows with the data
+rate of a hot ticker beyond what one task handles.
 A text prefix preserves text order, so all rows of an earlier bucket come
 before all rows of a later one. Each bucket partition receives a *carry*:
 the ``lookback`` newest history rows of all earlier buckets, found from the
@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from tickband.config import DEFAULTS
 from tickband.operators.bands import BAND_COLUMNS, add_band, stat_columns
 
-# Issue-time prefixes that cut buckets: 'YYYY-MM-DDTHH', then minute, then second.
+# Issue-time prefixes that cut buckets: 'YYYY-MM-DD', 'YYYY-MM-DDTHH', then minute, then second.
+DAY_PREFIX = 10
 HOUR_PREFIX = 13
 MINUTE_PREFIX = 16
 SECOND_PREFIX = 19
@@ -43,32 +44,31 @@ def _bucketed(hist: DataFrame, probes: DataFrame | None, prefix_chars: int | Non
               bucket_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Add ``bucket`` to history and probe rows.
 
-    A fixed ``prefix_chars`` cuts every ticker alike. Otherwise each ticker
-    gets the widest of hour, minute and second buckets whose busiest hour
-    stays within ``bucket_rows`` (per minute or second, assuming the hour's
-    rows spread at least as evenly as over its minutes or seconds). The
-    sizing table has one row per ticker.
+    A fixed ``prefix_chars`` cuts every row alike. Otherwise the width is
+    the widest of day, hour, minute and second that keeps the busiest
+    ``(ticker, bucket)`` within ``bucket_rows``, judged from the busiest
+    ``(ticker, hour)`` (for minutes and seconds, assuming an hour's rows
+    spread at least as evenly over them). The width is a scalar subquery
+    over partially aggregated counts: no join, one value for every task.
     """
     if prefix_chars is not None:
         cut = F.substring(F.col("timeissued"), 1, prefix_chars)
-        return hist.withColumn("bucket", cut), None if probes is None else probes.withColumn("bucket", cut)
-    hour = F.substring(F.col("timeissued"), 1, HOUR_PREFIX).alias("hour")
-    hours = hist.select("ticker", hour)
-    if probes is not None:
-        hours = hours.unionByName(probes.select("ticker", hour))
-    peaks = hours.groupBy("ticker", "hour").count().groupBy("ticker").agg(F.max("count").alias("peak"))
-    chars = (
-        F.when(F.col("peak") <= bucket_rows, HOUR_PREFIX)
-        .when(F.col("peak") <= bucket_rows * 60, MINUTE_PREFIX)
-        .otherwise(SECOND_PREFIX)
-    )
-    sizing = peaks.select("ticker", chars.alias("chars"))
-    cut = F.substr(F.col("timeissued"), F.lit(1), F.coalesce(F.col("chars"), F.lit(HOUR_PREFIX)))
-
-    def with_cut(df: DataFrame) -> DataFrame:
-        return df.join(sizing, "ticker", "left").withColumn("bucket", cut).drop("chars")
-
-    return with_cut(hist), None if probes is None else with_cut(probes)
+    else:
+        hour = F.substring(F.col("timeissued"), 1, HOUR_PREFIX).alias("hour")
+        hours = hist.select("ticker", hour)
+        if probes is not None:
+            hours = hours.unionByName(probes.select("ticker", hour))
+        # A day holds 24 hours, so a busiest hour of at most 1/24 of the
+        # target keeps every (ticker, day) within it.
+        peak = F.coalesce(hours.groupBy("ticker", "hour").count().agg(F.max("count")).scalar(), F.lit(0))
+        chars = (
+            F.when(peak * 24 <= bucket_rows, DAY_PREFIX)
+            .when(peak <= bucket_rows, HOUR_PREFIX)
+            .when(peak <= bucket_rows * 60, MINUTE_PREFIX)
+            .otherwise(SECOND_PREFIX)
+        )
+        cut = F.substr(F.col("timeissued"), F.lit(1), chars)
+    return hist.withColumn("bucket", cut), None if probes is None else probes.withColumn("bucket", cut)
 
 
 def _carry(hist: DataFrame, probe_buckets: DataFrame, lookback: int) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickband.config import SIGNALS
+from tickband.config import SIGNALS, table_path
 from tickband.operators import documents as D
 from tickband.operators import history as H
 from tickband.operators import monitoring as M
 from tickband.operators import ticks as T
 from tickband.plans import inputs as I
 from tickband.sources.tables import document_count as count_documents
+from tickband.sources.tables import document_scan as scan_documents
 
 
 def history_quality(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -31,10 +32,7 @@ def history_daily_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def document_scan(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored documents with their declared nested schema (logged at startup)."""
-    from tickband.config import table_path
-    from tickband.sources.tables import document_scan as scan
-
-    return scan(spark, table_path(table_dir, "price_documents"))
+    return scan_documents(spark, table_path(table_dir, "price_documents"))
 
 
 def document_count(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickband.config import DEFAULTS, SIGNALS
@@ -11,6 +11,7 @@ from tickband.operators import alerts as A
 from tickband.operators import bands as B
 from tickband.operators import monitoring as M
 from tickband.operators import ticks as T
+from tickband.operators import trailing as R
 from tickband.plans import inputs as I
 
 
@@ -156,10 +157,6 @@ def daily_bands(spark: SparkSession, table_dir: str, lookback: int = DEFAULTS.lo
     ticker's history is never sorted in one task; the day-over-day change
     is a window over one ticker's days, bounded by the calendar span.
     """
-    from pyspark.sql import Window
-
-    from tickband.operators import trailing as R
-
     hist = I.history_prices(spark, table_dir)
     days = (
         hist.where(F.col("ticker").isNotNull() & F.col("timeissued").isNotNull())
