@@ -137,6 +137,10 @@ HISTORY_SCAN = """
 SELECT rowkey, PRICE_INFO.ticker AS ticker, PRICE_INFO.timeissued AS timeissued, PRICE_INFO.price AS price
 FROM price_history"""
 
+TICKER_FILTER = """
+SELECT rowkey, PRICE_INFO.ticker AS ticker, PRICE_INFO.timeissued AS timeissued, PRICE_INFO.price AS price
+FROM price_history WHERE PRICE_INFO.ticker = 'QZV'"""
+
 TICKER_HISTORY = _with(_HISTORY) + """
 SELECT rowkey, ticker, timeissued, price, CAST(rank AS INTEGER) AS rank
 FROM ranked WHERE rank <= 14 AND ticker = 'QZV'"""

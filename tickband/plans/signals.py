@@ -45,6 +45,15 @@ def latest_n(spark: SparkSession, table_dir: str, lookback: int = DEFAULTS.lookb
     return B.latest_n(I.history(spark, table_dir), lookback)
 
 
+def ticker_filter(spark: SparkSession, table_dir: str, ticker: str = "QZV") -> DataFrame:
+    """Every stored history row of one ticker, by exact, case-sensitive equality.
+
+    The equality reaches the Parquet scan as a pushed filter on the nested
+    ticker field.
+    """
+    return I.history(spark, table_dir).where(F.col("ticker") == F.lit(ticker))
+
+
 def ticker_history(spark: SparkSession, table_dir: str, ticker: str = "QZV") -> DataFrame:
     """One ticker's newest history rows by exact ticker equality.
 
