@@ -27,11 +27,12 @@ def parse_records(messages: DataFrame) -> DataFrame:
     """Parse each delivered row into key, ticker, timeissued, price and error.
 
     The message is split at every comma with no quoting; fields after the
-    fourth are ignored. Columns other than the topic's own are carried along. The price is the fourth field trimmed of surrounding
-    white space and read as a finite decimal number. ``error`` is null for a
-    valid tick, ``too_few_fields`` for fewer than four fields (a null value
-    has none) and ``bad_price`` otherwise. ``price_text`` keeps the trimmed
-    price field for writers of history rows.
+    fourth are ignored. Columns other than the topic's own are carried
+    along. The price is the fourth field trimmed of surrounding white space
+    and read as a finite decimal number. ``error`` is null for a valid tick,
+    ``too_few_fields`` for fewer than four fields (a null value has none)
+    and ``bad_price`` otherwise. ``price_text`` keeps the trimmed price
+    field for writers of history rows.
     """
     # Staged projections: each intermediate is computed once and reused.
     extra = [c for c in messages.columns if c not in PARSED_COLUMNS]
