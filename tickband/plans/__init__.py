@@ -2,5 +2,5 @@
 
 ``table_dir`` is a folder holding ``tick_messages.parquet``,
 ``price_history.parquet`` and ``price_documents.parquet``. Every job reads
-whole tables and returns a DataFrame; nothing is collected to the driver.
+whole tables and returns a DataFrame; no data rows are collected to the driver.
 """
