@@ -140,3 +140,16 @@ def test_bucketed_history_is_pruned_per_batch(spark, sf001, tmp_path):
     filters = scans[0][scans[0].find("PartitionFilters"):scans[0].find("PushedFilters")]
     assert "ticker_bucket" in filters and (" IN (" in filters or " = " in filters), filters
     assert got.select("ticker").distinct().count() == 2
+
+
+def test_tick_stream_caps_input_per_micro_batch(spark, live):
+    for k in range(3):
+        _ticks(spark, [(10 + k, k, f"c{k},VOD,2026-03-16T07:00:0{k},101")]).coalesce(1).write.mode("append").parquet(
+            live["topic"])
+    query = (
+        tick_stream(spark, live["topic"], max_bytes_per_trigger=1)
+        .writeStream.format("memory").queryName("capped_ticks")
+        .option("checkpointLocation", live["checkpoint"]).trigger(availableNow=True).start()
+    )
+    run_for(query, minutes=5)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1, 1, 1]
