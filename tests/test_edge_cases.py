@@ -114,3 +114,18 @@ def test_money_format(spark):
     values = [0.125, 1234.5, -3.5, 0.0, 1234567.891, 2.675]
     got = spark.createDataFrame([(v,) for v in values], "x double").select(format_money(F.col("x")).alias("m"))
     assert [r["m"] for r in got.collect()] == ["£0.12", "£1,234.50", "-£3.50", "£0.00", "£1,234,567.89", "£2.67"]
+
+
+def test_containment_pairs(spark):
+    from tickband.operators.documents import containment
+
+    # Made up for the test: tickers as received, including a long junk one and repeated letters.
+    names = ["QZV", "QZVX", "ABCDE", "ABCDE.L", "AA", "AAA", "A", "QZV ", "x" * 3000, "xx", ""]
+    tickers = spark.createDataFrame([(t,) for t in names] + [(None,)], "ticker string")
+    expected = {(a, b) for a in names for b in names if a and a != b and a in b}
+    got = {(r["inner"], r["outer"]) for r in containment(tickers).collect()}
+    assert got == expected
+    with_self = {(r["inner"], r["outer"]) for r in containment(tickers, include_self=True).collect()}
+    assert with_self == expected | {(t, t) for t in names if t}
+    with_empty = {(r["inner"], r["outer"]) for r in containment(tickers, include_empty=True).collect()}
+    assert with_empty == expected | {("", t) for t in names if t}

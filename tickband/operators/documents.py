@@ -45,37 +45,27 @@ def exact_documents(documents: DataFrame, scored: DataFrame) -> DataFrame:
     return docs.join(keys, ["batch_id", "ticker"], "left_semi").drop("ticker")
 
 
-def substrings(text):
-    """All distinct non-empty substrings of a text column, as an array."""
-    n = F.length(text)
-    return F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                lambda i: F.transform(
-                    F.sequence(F.lit(1), F.greatest(n - i + 1, F.lit(1))),
-                    lambda k: F.substring(text, i, k),
-                ),
-            )
-        )
-    )
-
-
 def containment(tickers: DataFrame, include_self: bool = False, include_empty: bool = False) -> DataFrame:
     """Pairs ``(inner, outer)`` of distinct tickers where outer contains inner.
 
-    Every ticker is expanded into its substrings and equi-joined with the
-    ticker set, so the plan never forms the cross product of tickers. With
-    ``include_self`` each ticker is also paired with itself; with
+    Each ticker is cut into its substrings of the lengths that some ticker
+    has (a semi-join on length picks those lengths), and the pieces are
+    equi-joined with the ticker set, so the plan never forms the cross
+    product of tickers and the pieces grow linearly with a ticker's length.
+    With ``include_self`` each ticker is also paired with itself; with
     ``include_empty`` the empty ticker, which every ticker contains, is
     paired with all of them.
     """
     names = tickers.select(F.col("ticker").alias("outer")).where(F.col("outer").isNotNull()).distinct()
-    pieces = names.select("outer", F.explode(substrings(F.col("outer"))).alias("inner")).where(
-        F.length("inner") > 0
-    )
+    lengths = names.select(F.length("outer").alias("m")).where(F.col("m") > 0).distinct()
+    sized = names.where(F.length("outer") > 0).select(
+        "outer", F.explode(F.sequence(F.lit(1), F.length("outer"))).alias("m")
+    ).join(lengths, "m", "left_semi")
+    pieces = sized.select(
+        "outer", "m", F.explode(F.sequence(F.lit(1), F.length("outer") - F.col("m") + 1)).alias("i")
+    ).select("outer", F.substr(F.col("outer"), F.col("i"), F.col("m")).alias("inner"))
     inners = names.select(F.col("outer").alias("inner"))
-    pairs = pieces.join(inners, "inner", "left_semi")
+    pairs = pieces.join(inners, "inner", "left_semi").distinct()
     if include_empty:
         # The empty ticker is contained in every ticker, itself included.
         pairs = pairs.unionByName(
