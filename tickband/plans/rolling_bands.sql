@@ -1,19 +1,5 @@
 -- Each usable history price with the band of the 14 rows before it per ticker (text time order, nulls first).
-WITH records AS (
-    SELECT msg_partition, msg_offset, any_value(msg_ts) AS msg_ts, any_value(msg_value) AS msg_value
-    FROM tick_messages GROUP BY msg_partition, msg_offset
-), fields AS (
-    SELECT *, CASE WHEN msg_value IS NULL THEN []::VARCHAR[] ELSE string_split(msg_value, ',') END AS parts
-    FROM records
-), priced AS (
-    SELECT *, regexp_replace(parts[4], '^\s+|\s+$', '', 'g') AS price_text FROM fields WHERE len(parts) >= 4
-), ticks AS (
-    SELECT msg_partition, msg_offset, msg_ts, parts[1] AS key, parts[2] AS ticker, parts[3] AS timeissued,
-           TRY_CAST(price_text AS DOUBLE) AS price, floor(epoch_us(msg_ts) / 2000000)::BIGINT AS batch_id
-    FROM priced
-    WHERE regexp_full_match(price_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-      AND isfinite(TRY_CAST(price_text AS DOUBLE))
-), hist AS (
+WITH hist AS (
     SELECT rowkey, PRICE_INFO.ticker AS ticker, PRICE_INFO.timeissued AS t,
            CASE WHEN regexp_full_match(regexp_replace(PRICE_INFO.price, '^\s+|\s+$', '', 'g'),
                                        '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
