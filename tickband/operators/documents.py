@@ -67,10 +67,10 @@ def containment(tickers: DataFrame, include_self: bool = False, include_empty: b
     inners = names.select(F.col("outer").alias("inner"))
     pairs = pieces.join(inners, "inner", "left_semi").distinct()
     if include_empty:
-        # The empty ticker is contained in every ticker, itself included.
-        pairs = pairs.unionByName(
-            names.withColumn("inner", F.lit("")).join(inners, "inner", "left_semi").select("inner", "outer")
-        )
+        # The empty ticker is contained in every ticker, itself included; whether
+        # it occurs at all is one scalar, so no join is needed.
+        empty_seen = inners.where(F.col("inner") == "").agg(F.count(F.lit(1))).scalar() > 0
+        pairs = pairs.unionByName(names.where(empty_seen).select(F.lit("").alias("inner"), "outer"))
     if not include_self:
         pairs = pairs.where(F.col("inner") != F.col("outer"))
     return pairs.select("inner", "outer")
