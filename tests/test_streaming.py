@@ -153,3 +153,13 @@ def test_tick_stream_caps_input_per_micro_batch(spark, live):
     )
     run_for(query, minutes=5)
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1, 1, 1]
+
+
+def test_stream_without_signals_returns_no_rows(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    _history(spark, [("h1", "VOD", "2026-03-16T06:00:01", "100"), ("h2", "VOD", "2026-03-16T06:00:02", "102")]) \
+        .write.parquet(os.path.join(folder, "price_history.parquet"))
+    _ticks(spark, [(1, 0, "k1,VOD,2026-03-16T07:00:00,101")]).coalesce(1).write.parquet(
+        os.path.join(folder, "tick_messages.parquet"))
+    got = streams.signal_stream(spark, folder)
+    assert got.count() == 0 and got.columns == S.high_value_ticks(spark, folder).columns
