@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.table_dir or not args.output:
         parser.error("give a known job, a table folder and an output folder")
-    spark = SparkSession.builder.appName(f"tickband-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tickband-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     available[args.job](spark, args.table_dir).write.mode("errorifexists").parquet(args.output)
     return 0
 
