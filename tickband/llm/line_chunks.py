@@ -16,23 +16,24 @@ FACTOR = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
 LAST_64 = (1 << 64) - 1
 
 
-def chunks(text: str, window: int = 2, every: int = 2, least: int = 2) -> list[tuple[int, int]]:
+def chunks(text: str, window: int = 2) -> list[tuple[int, int]]:
     """Cut a text into chunks of lines; returns each chunk's first line and the line behind it.
 
-    A hash rolls over the hashes of the last ``window`` lines. A chunk ends where that is divisible
-    by ``every``, once it has ``least`` lines. The same lines so get the same boundaries wherever
-    they stand, apart from the first ones of a passage.
+    A hash rolls over the hashes of the last ``window`` lines. A chunk ends where that hash is smaller
+    than its neighbours, so chunks have two lines or more, except perhaps the last. A boundary
+    depends on the lines around it only: a passage is cut alike wherever it stands, apart from its
+    first and last lines.
     """
-    hashes = [xxhash.xxh64_intdigest(line) for line in text.split("\n")]
-    found, first = [], 0
-    for end in range(1, len(hashes) + 1):
-        rolled = 0
-        for h in hashes[max(0, end - window) : end]:
-            rolled = (rolled * FACTOR + h) & LAST_64
-        if end == len(hashes) or (end - first >= least and (rolled >> 32) % every == 0):
-            found.append((first, end))
-            first = end
-    return found
+    rolled, recent, top = [], [], pow(FACTOR, window, 1 << 64)
+    value = 0
+    for line in text.split("\n"):
+        recent.append(xxhash.xxh64_intdigest(line))
+        value = (value * FACTOR + recent[-1]) & LAST_64
+        if len(recent) > window:
+            value = (value - recent.pop(0) * top) & LAST_64
+        rolled.append(value)
+    ends = [i + 1 for i in range(1, len(rolled) - 1) if rolled[i - 1] > rolled[i] <= rolled[i + 1]]
+    return list(zip([0, *ends], [*ends, len(rolled)]))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         .select("digest", F.expr(lines).alias("original"))
     )
     later = places.join(firsts, "digest").where("struct(doc_id, a, z) <> first").select("digest", "doc_id", "a", "z")
-    repeats = later.join(kept, "digest").groupBy("doc_id").agg(F.collect_set(F.struct("a", "z", "original")).alias("repeats"))
+    repeats = later.join(kept, "digest").groupBy("doc_id").agg(F.collect_set(F.struct("a", "z", "original")).alias("_repeats"))
 
     def cut(text: str | None, repeats) -> tuple[str | None, int]:
         if text is None or repeats is None:
@@ -83,14 +84,14 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [cut(t, r) for t, r in zip(b.column("text").to_pylist(), b.column("repeats").to_pylist())]
+            found = [cut(t, r) for t, r in zip(b.column("text").to_pylist(), b.column("_repeats").to_pylist())]
             columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int32())]
             yield pa.RecordBatch.from_arrays([b.column("row"), *columns], ["row", "text", "removed_lines"])
 
     marked = docs.join(repeats.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
     row = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row")
     schema = marked.select(row, "text").schema.add("removed_lines", IntegerType())
-    out = marked.select(row, "text", "repeats").mapInArrow(cleaned, schema)
+    out = marked.select(row, "text", "_repeats").mapInArrow(cleaned, schema)
     columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     out = out.select(*columns, "removed_lines")
     if "n_chars" in docs.columns:

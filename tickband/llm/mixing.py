@@ -114,14 +114,15 @@ def repeated_documents(docs: DataFrame, **options) -> DataFrame:
     Columns stay those of ``docs``; ``text`` and, if there is one, ``n_chars`` of a cut repetition
     are those of the words taken. ``doc_id`` must be unique. Documents of no words are left out.
     """
-    shares = mix(docs, **options).where("taken > 0").select("doc_id", "size", "taken")
-    turns = F.explode(F.sequence(F.lit(0), F.expr("cast((taken - 1) div size AS int)")))
-    rows = docs.join(shares, "doc_id").withColumn("turn", turns)
-    words = F.least("size", F.col("taken") - F.col("turn") * F.col("size"))
-    rows = rows.withColumn("words", words.cast("int"))
-    start = F.expr(r"regexp_extract(text, concat('^[ \\t-\\r]*(?:[^ \\t-\\r]+[ \\t-\\r]*+){', words, '}'), 0)")
-    rows = rows.withColumn("text", F.when(F.col("words") < F.col("size"), start).otherwise(F.col("text")))
+    shares = mix(docs, **options).where("taken > 0").select("doc_id", F.struct("size", "taken").alias("_mix"))
+    turns = F.explode(F.sequence(F.lit(0), F.expr("cast((_mix.taken - 1) div _mix.size AS int)")))
+    rows = docs.join(shares, "doc_id").withColumn("_turn", turns)
+    words = F.least("_mix.size", F.col("_mix.taken") - F.col("_turn") * F.col("_mix.size"))
+    rows = rows.withColumn("_words", words.cast("int"))
+    cut = F.col("_words") < F.col("_mix.size")
+    start = F.expr(r"array_join(slice(regexp_extract_all(text, '[ \\t-\\r]*[^ \\t-\\r]+', 0), 1, _words), '')")
+    rows = rows.withColumn("text", F.when(cut, start).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        rows = rows.withColumn("n_chars", F.when(F.col("words") < F.col("size"), F.char_length("text").cast(kind)).otherwise(F.col("n_chars")))
+        size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(cut, size).otherwise(F.col("n_chars")))
     return rows.select(*docs.columns)
