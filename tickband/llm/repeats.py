@@ -14,8 +14,8 @@ PERIOD = 133
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 BLOCK_BYTES = 4 << 20  # text handled in one call, about
 PART_NAMES = 1_000_000  # names compared in one call, about
-# Bytes of a name that are sent in each round, besides those that its part implies. The first only narrows the search.
-NAME_BYTES = {1: 4, 2: 8, 3: 7}
+# Bits of a name that are not sent in each round. The first round only narrows the search.
+DROPPED_BITS = {1: 24, 2: 0, 3: 0}
 BASE = 0x9E3779B97F4A7C15  # odd base of the rolling hash
 
 NAMES = "part int, block int, round int, names binary"
@@ -73,12 +73,22 @@ class _Texts:
         return np.cumsum(depth[:-1]) > 0
 
 
+def _packed(names: np.ndarray) -> bytes:
+    """Sorted names as differences, byte by byte: their high bytes are mostly zero and compress well."""
+    return np.diff(names, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+
 def _questions(names: np.ndarray, nth: int, parts: int) -> list[tuple[int, bytes]]:
     """Part number and distinct sorted names, to be looked for in other blocks."""
     unique = np.unique(names)
     edges = _part_edges(unique, parts)
-    data = unique.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : NAME_BYTES[nth]]
-    return [(k, data[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    unique >>= np.uint64(DROPPED_BITS[nth])
+    return [(k, _packed(unique[a:b])) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
 
 
 def _part_edges(unique: np.ndarray, parts: int) -> list[int]:
@@ -166,11 +176,9 @@ def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
         return ask
 
     def answer(group: pd.DataFrame) -> pd.DataFrame:
-        size = NAME_BYTES[int(group["round"].iloc[0])]
-        sent = [np.frombuffer(n, np.uint8).reshape(-1, size) for n in group["names"]]
-        names = np.zeros((sum(map(len, sent)), 8), dtype=np.uint8)
-        names[:, :size] = np.concatenate(sent)
-        _, first, index, count = np.unique(names.view("<u8").ravel(), return_index=True, return_inverse=True, return_counts=True)
+        sent = [_unpacked(n) for n in group["names"]]
+        names = np.concatenate(sent)
+        _, first, index, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
         again, chosen = count[index] > 1, np.zeros(len(names), dtype=bool)
         chosen[first] = True
         cuts = np.cumsum([len(n) for n in sent])[:-1]
