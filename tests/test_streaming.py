@@ -163,3 +163,43 @@ def test_stream_without_signals_returns_no_rows(spark, tmp_path):
         os.path.join(folder, "tick_messages.parquet"))
     got = streams.signal_stream(spark, folder)
     assert got.count() == 0 and got.columns == S.high_value_ticks(spark, folder).columns
+
+
+def test_late_records_are_kept_across_micro_batches_and_restarts(spark, live):
+    # Each file is a micro-batch of its own; the last ones hold hours-old records and a copy.
+    def read():
+        query = (
+            tick_stream(spark, live["topic"], max_per_trigger=1)
+            .writeStream.format("parquet").option("path", live["out"])
+            .option("checkpointLocation", live["checkpoint"]).trigger(availableNow=True).start()
+        )
+        assert run_for(query, minutes=None)
+        return sorted(r["msg_offset"] for r in spark.read.parquet(live["out"]).collect())
+
+    for off, seconds in ((3, 90_000), (2, 50_000), (1, 0)):
+        _ticks(spark, [(off, seconds, "k,VOD,t,1")]).coalesce(1).write.mode("append").parquet(live["topic"])
+    assert read() == [1, 2, 3]
+    _ticks(spark, [(0, 0, "k,VOD,t,1"), (3, 90_000, "k,VOD,t,1")]).coalesce(1).write.mode("append").parquet(live["topic"])
+    assert read() == [0, 1, 2, 3]
+
+
+def test_retry_after_the_history_moved_leaves_no_old_rows(spark, live):
+    batch = _ticks(spark, [(1, 0, "k1,VOD,2026-03-16T07:00:00,110")]).select(
+        "msg_partition", "msg_offset", "msg_ts", "msg_value").withColumn("op_time", F.lit("1773644400000"))
+    job = SignalJob(history_path=live["history"], out_root=live["out"])
+    job.process(batch, 7)
+    assert spark.read.parquet(job.outputs()["signals"]).count() == 1
+    _history(spark, [("h4", "VOD", "2026-03-16T06:30:00", "130")]).write.mode("append").parquet(live["history"])
+    job.process(batch, 7)
+    assert all(spark.read.parquet(job.outputs()[n]).count() == 0 for n in ("signals", "alerts", "documents"))
+
+
+def test_an_unreadable_slice_is_an_error(spark, tmp_path):
+    from tickband.sinks.files import read_slices
+
+    like = spark.createDataFrame([], "a int, batch_id long")
+    assert read_slices(spark, str(tmp_path / "none"), like).count() == 0
+    os.makedirs(tmp_path / "bad" / "batch_id=1")
+    (tmp_path / "bad" / "batch_id=1" / "part-0.parquet").write_text("not parquet")
+    with pytest.raises(Exception):
+        read_slices(spark, str(tmp_path / "bad"), like).count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -39,13 +40,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     It comes from the session's ``spark.checkpoint.dir`` (or a checkpoint
     folder already set on the context), which a cluster points at shared
-    storage. Only when neither is set, as in a local test session, a scratch
-    folder is created; a warning says so, since such a folder is local to
-    one machine.
+    storage. Only a session on one machine may leave it unset: it gets a scratch
+    folder, and a warning. On a cluster that is an error, as executors could
+    not see such a folder.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="tickband-")
         log.warning("spark.checkpoint.dir is unset; using local scratch folder %s", base)
     if not sc.getCheckpointDir():

@@ -25,13 +25,15 @@ def history_duplicates(history: DataFrame) -> DataFrame:
     """Ticks stored more than once under different row keys.
 
     Rows group by the three family values as text, nulls equal. Only groups
-    of two or more rows are reported, with their row keys in code-point order.
+    of two or more rows are gathered and reported, with their row keys in code-point order.
     """
+    family = ["ticker", "timeissued", "price"]
+    repeated = history.groupBy(*family).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    same = [F.col(f"h.{c}").eqNullSafe(F.col(f"r.{c}")) for c in family]
     return (
-        history.groupBy("ticker", "timeissued", "price")
-        .agg(F.count(F.lit(1)).alias("copies"), F.collect_list("rowkey").alias("rowkeys"))
-        .where(F.col("copies") >= 2)
-        .withColumn("rowkeys", F.array_sort("rowkeys"))
+        history.alias("h").join(repeated.alias("r"), same)
+        .groupBy(*[F.col(f"r.{c}").alias(c) for c in family], "copies")
+        .agg(F.array_sort(F.collect_list("rowkey")).alias("rowkeys"))
     )
 
 

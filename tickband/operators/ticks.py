@@ -63,10 +63,14 @@ def parsed_ticks(messages: DataFrame) -> DataFrame:
 
 
 def parse_ticks(messages: DataFrame) -> DataFrame:
-    """Public form of the parser: one row per record with the parse result."""
-    return parsed_ticks(messages).select(
+    """Public form of the parser: one row per record with the parse result.
+
+    Copies of a record parse alike, so they are removed afterwards: only the
+    parsed fields are shuffled, not the messages.
+    """
+    return parse_records(messages).select(
         "msg_partition", "msg_offset", "msg_ts", "key", "ticker", "timeissued", "price", "error"
-    )
+    ).distinct()
 
 
 def valid_ticks(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickband.config import DEFAULTS, SIGNALS
+from tickband.config import DEFAULTS, SIGNALS, work_dir
 from tickband.functions.parsing import usable_price
 from tickband.operators import alerts as A
 from tickband.operators import bands as B
@@ -13,6 +13,7 @@ from tickband.operators import monitoring as M
 from tickband.operators import ticks as T
 from tickband.operators import trailing as R
 from tickband.plans import inputs as I
+from tickband.sinks.files import write_table
 
 
 def parse_ticks(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -21,8 +22,13 @@ def parse_ticks(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def tick_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Records that cannot be parsed into a usable tick, with the reason."""
-    return T.tick_rejects(I.parsed(spark, table_dir))
+    """Records that cannot be parsed into a usable tick, with the reason.
+
+    They are written to a new quarantine table and read back from it.
+    """
+    quarantine = f"{work_dir(spark)}/rejects"
+    write_table(T.tick_rejects(I.parsed(spark, table_dir)), quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def dedup_ticks(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,16 +9,19 @@ and a folder that already exists is left untouched.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch_slices(df: DataFrame, root: str, batch_col: str = "batch_id", fmt: str = "parquet",
-                       options: dict | None = None) -> None:
+                       options: dict | None = None, batch_id: int | None = None) -> None:
     """Write ``df`` under ``root``, replacing exactly the batches it contains.
 
-    Rows are clustered by batch first so each batch slice is written by one
-    task. A document-store format (``mongodb``) is written as an append with
+    With ``batch_id`` all rows belong to that batch, and its slice is replaced
+    even if there are fewer rows than before, or none. Rows are clustered by
+    batch, and adaptive execution spreads a large batch over several tasks.
+    A document-store format (``mongodb``) is written as an append with
     majority acknowledgement; its rows then need deterministic ``_id`` values
     so that the store's replace-on-id makes a retried batch harmless.
     """
@@ -27,8 +30,12 @@ def write_batch_slices(df: DataFrame, root: str, batch_col: str = "batch_id", fm
         opts.update(options or {})
         df.write.format(fmt).mode("append").options(**opts).save()
         return
+    if batch_id is not None:
+        slice_ = df.drop(batch_col).hint("rebalance")
+        slice_.write.mode("overwrite").options(**(options or {})).format(fmt).save(f"{root}/{batch_col}={batch_id}")
+        return
     (
-        df.repartition(batch_col)
+        df.hint("rebalance", batch_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**(options or {}))
@@ -48,7 +55,9 @@ def read_slices(spark: SparkSession, root: str, schema_of: DataFrame | None = No
         return spark.read.format(fmt).load(root)
     try:
         read = spark.read.format(fmt).load(root)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema_of.schema)
     have = {f.name: f.dataType.simpleString() for f in read.schema.fields}
     return read.select(*[
@@ -86,7 +95,7 @@ def write_history(history: DataFrame, path: str, buckets: int, fmt: str = "parqu
     """
     (
         history.withColumn("ticker_bucket", ticker_bucket(F.col("PRICE_INFO.ticker"), buckets))
-        .repartition("ticker_bucket")
+        .hint("rebalance", "ticker_bucket")
         .write.mode("errorifexists")
         .partitionBy("ticker_bucket")
         .format(fmt)

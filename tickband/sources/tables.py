@@ -7,13 +7,11 @@ the Parquet scans of whatever plan is built on top.
 from __future__ import annotations
 
 import json
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-log = logging.getLogger("tickband")
 
 TICK_MESSAGE_SCHEMA = T.StructType(
     [
@@ -113,14 +111,14 @@ def document_scan(spark: SparkSession, path: str, fmt: str = "parquet",
 
     The declared schema is used, so an empty collection still has the right
     columns, and a reader that infers types (JSON) cannot widen ``op_type``.
-    The schema is logged at startup when ``report`` is set.
+    The schema is printed when ``report`` is set.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt != "mongodb":
         reader = reader.schema(DOCUMENT_SCHEMA)
     docs = reader.load(path).select(*[F.col(f.name).cast(f.dataType) for f in DOCUMENT_SCHEMA.fields])
     if report:
-        log.info("document schema:\n%s", docs.schema.treeString())
+        docs.printSchema()
     return docs
 
 
