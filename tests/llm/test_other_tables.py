@@ -8,11 +8,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tickband.llm import arc, language_id, near_vectors, packing, page_text
 from tickband.llm.jobs import tokenizer_path
+from tickband.llm.tokens import WordTokens
 
 
 def test_language_of_held_out_documents(spark, sf01):
@@ -64,6 +66,13 @@ def test_packed_pieces_are_the_tokens_in_order(spark):
     assert len(sequences) <= len(gaps) + 1
 
 
+def test_tokens_of_part_of_a_column():
+    texts = pa.array(["à é", "ça va à", None, "été, là."] * 3)
+    tokens = WordTokens(tokenizer_path())
+    whole = [ids.tolist() for ids in tokens.encode(texts)]
+    assert [ids.tolist() for ids in tokens.encode(texts.slice(5, 4))] == whole[5:9]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     pick = random.Random(2)
     for _ in range(500):

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickband.llm.common import small
+
 BUCKETS = 1 << 16
 CHUNK = 1 << 20  # characters scored at once
 FIT_TASKS = 8
@@ -63,7 +65,7 @@ def fit(docs: DataFrame, max_docs: int = 20_000) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for b in batches:
+        for b in small(batches):
             for text, lang in zip(b.column("text").to_pylist(), b.column("lang").to_pylist()):
                 own = counts.setdefault(lang, np.zeros(BUCKETS, dtype=np.int64))
                 for buckets in ngram_buckets(text):
@@ -93,7 +95,7 @@ def identify(docs: DataFrame, learn_from: Column | None = None, max_docs: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = model.value.predict
-        for b in batches:
+        for b in small(batches):
             found = [predict(t) for t in b.column("text").to_pylist()]
             columns = [b.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
@@ -105,9 +107,9 @@ def keep_identified(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
     """The documents in a language that ``identify`` knows; a missing ``lang`` is filled in."""
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, max_docs))
 
-    @F.pandas_udf("string")
-    def language(texts):
-        return texts.map(lambda t: model.value.predict(t)[0])
+    @F.arrow_udf("string")
+    def language(texts: pa.Array) -> pa.Array:
+        return pa.array((model.value.predict(t.as_py())[0] for t in texts), pa.string())
 
     found = docs.withColumn("lang", F.struct(F.col("lang"), language(F.col("text")).alias("found")))
     found = found.where("lang.found <> 'und'")

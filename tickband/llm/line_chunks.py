@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tickband.llm.common import saved
+from tickband.llm.common import saved, small
 
 FACTOR = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
 LAST_64 = (1 << 64) - 1
@@ -48,7 +48,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             rows = []
             for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
                 lines = (text or "").split("\n")
@@ -83,7 +83,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         return "\n".join(left), len(kept_lines) - len(left)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             found = [cut(t, r) for t, r in zip(b.column("text").to_pylist(), b.column("_repeats").to_pylist())]
             columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int32())]
             yield pa.RecordBatch.from_arrays([b.column("row"), *columns], ["row", "text", "removed_lines"])

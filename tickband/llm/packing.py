@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickband.llm.common import small
 from tickband.llm.tokens import WordTokens
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -32,7 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(tokenizer)
-        for b in batches:
+        for b in small(batches, 2_000):
             rows: list[tuple] = []
             for doc, ids in zip(b.column("doc_id").to_pylist(), tokens.encode(b.column("text"))):
                 for piece, at in enumerate(range(0, len(ids), capacity)):

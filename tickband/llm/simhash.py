@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickband.llm.common import in_groups, saved
+from tickband.llm.common import in_groups, saved, small
 from tickband.llm.components import connected_components
 
 BITS = 64
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id, fingerprint`` (a signed long of the 64 bits) for every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in small(batches):
             texts = b.column("text").cast(pa.binary()).to_pylist()
             marks = np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(marks)], ["doc_id", "fingerprint"])

@@ -26,7 +26,7 @@ class WordTokens:
     ``remember`` bounds their number.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 400_000):
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
@@ -57,7 +57,7 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, closed by id 0, as unsigned 32-bit numbers; null counts as empty."""
-        texts = texts.fill_null("").cast(pa.large_string())
+        texts = texts.fill_null("")
         marked = pc.match_substring(texts, "<|").to_pylist()  # may hold a special token, which has ids of its own
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         words = split.flatten().dictionary_encode()
