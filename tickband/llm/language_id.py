@@ -111,6 +111,7 @@ def keep_identified(docs: DataFrame, max_docs: int = 20_000) -> DataFrame:
     def language(texts: pa.Array) -> pa.Array:
         return pa.array((model.value.predict(t.as_py())[0] for t in texts), pa.string())
 
-    found = docs.withColumn("lang", F.struct(F.col("lang"), language(F.col("text")).alias("found")))
+    once = language.asNondeterministic()  # else the filter below would run it again
+    found = docs.withColumn("lang", F.struct(F.col("lang"), once(F.col("text")).alias("found")))
     found = found.where("lang.found <> 'und'")
     return found.withColumn("lang", F.coalesce("lang.lang", "lang.found")).select(*docs.columns)
