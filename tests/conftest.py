@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("tick_messages", "price_history", "price_documents")
+TABLES = ("tick_messages", "price_history", "price_documents", "batch_offsets", "sink_writes")
 
 
 def data_root() -> str:
@@ -49,7 +49,7 @@ def odd() -> str:
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the three tables registered as views."""
+    """A DuckDB connection with the tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:

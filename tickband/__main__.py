@@ -13,13 +13,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickband.plans import replay, reports, signals, stores, streams
+from tickband.plans import audits, replay, reports, signals, stores, streams
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public job of the plan modules: functions of ``(spark, table_dir, ...)`` returning a DataFrame."""
     found = {}
-    for module in (signals, replay, reports, stores, streams):
+    for module in (signals, replay, reports, stores, streams, audits):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

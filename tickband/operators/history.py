@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickband.functions.parsing import usable_price
+from tickband.functions.times import issue_time
 from tickband.operators.bands import stat_columns
 
 
@@ -37,6 +38,23 @@ def history_duplicates(history: DataFrame) -> DataFrame:
     )
 
 
+def history_faults(history: DataFrame) -> DataFrame:
+    """Add ``reason``: why a row cannot be used (no_ticker, bad_time or bad_price), or null."""
+    return history.withColumn(
+        "reason",
+        F.when(F.col("ticker").isNull(), "no_ticker")
+        .when(issue_time(F.col("timeissued")).isNull(), "bad_time")
+        .when(usable_price(F.col("price")).isNull(), "bad_price"),
+    )
+
+
+def clean_history(usable: DataFrame) -> DataFrame:
+    """Typed prices of usable rows, once per tick: of equal texts the smallest row key stays."""
+    ticks = usable.groupBy("ticker", "timeissued", "price").agg(F.min("rowkey").alias("rowkey"))
+    return ticks.select("rowkey", "ticker", issue_time(F.col("timeissued")).alias("issued_ts"),
+                        usable_price(F.col("price")).alias("price"))
+
+
 def history_daily_stats(history: DataFrame) -> DataFrame:
     """Per ticker and issue day: rows, usable prices, mean, sd and price range."""
     p = usable_price(F.col("price"))

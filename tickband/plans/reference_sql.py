@@ -1,8 +1,8 @@
 """DuckDB SQL that states what each job returns, for tests against the Spark plans.
 
-Each constant is one self-contained query over the three tables registered
-as views under their own names (``tick_messages``, ``price_history``,
-``price_documents``). The queries are written for clarity, often by brute
+Each constant is one self-contained query over the tables registered as
+views under their own names (``tick_messages``, ``price_history``,
+``price_documents``, ``batch_offsets``, ``sink_writes``). The queries are written for clarity, often by brute
 force, not for speed; they share a few common table expressions, defined
 once below.
 """
@@ -164,6 +164,71 @@ FROM (SELECT ticker, {_STATS} FROM ranked WHERE rank <= 14 GROUP BY ticker)"""
 FLAT_TICKERS = _with(_HISTORY) + """
 SELECT ticker, n, mean FROM bands WHERE sd = 0"""
 
+# Issue times in either stored form, read as UTC; null for any other text.
+_ISSUED = """CASE WHEN regexp_full_match(timeissued, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9:]{8}| [0-9:]{8}\\.[0-9]{3})')
+    THEN TRY_CAST(timeissued || '+00' AS TIMESTAMPTZ) END"""
+
+MINUTE_BARS = _with(_RECORDS) + f"""
+SELECT ticker, date_trunc('minute', issued) AS minute, first(price ORDER BY issued, msg_ts, msg_partition, msg_offset) AS open,
+       max(price) AS high, min(price) AS low, last(price ORDER BY issued, msg_ts, msg_partition, msg_offset) AS close,
+       count(*) AS ticks
+FROM (
+    SELECT *, {_ISSUED} AS issued, row_number() OVER (PARTITION BY key ORDER BY msg_ts, msg_partition, msg_offset) AS r
+    FROM ticks
+) WHERE r = 1 AND issued IS NOT NULL GROUP BY ticker, date_trunc('minute', issued)"""
+
+HISTORY_CLEANUP = _with(_HISTORY) + f"""
+SELECT min(rowkey) AS rowkey, ticker, any_value({_ISSUED}) AS issued_ts, any_value(p) AS price
+FROM hist WHERE ticker IS NOT NULL AND p IS NOT NULL AND {_ISSUED} IS NOT NULL
+GROUP BY ticker, timeissued, hist.price"""
+
+SIGNAL_TRADES = _with(_HISTORY, _ROLLING) + """
+SELECT rowkey, ticker, signal AS side, timeissued AS open_time, price AS open_price,
+       lead(rowkey) OVER w AS close_rowkey, lead(timeissued) OVER w AS close_time, lead(price) OVER w AS close_price,
+       CASE signal WHEN 'BUY' THEN lead(price) OVER w - price ELSE price - lead(price) OVER w END AS gain
+FROM (
+    SELECT *, lag(signal) OVER (PARTITION BY ticker ORDER BY timeissued NULLS FIRST, rowkey) AS before
+    FROM backtest WHERE signal IN ('SELL', 'BUY')
+) WHERE signal IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY ticker ORDER BY timeissued NULLS FIRST, rowkey)"""
+
+# The batches whose logged offset range holds a record.
+_READ = """reads AS (
+    SELECT DISTINCT o.batch_id, m.msg_partition, m.msg_offset, m.msg_ts
+    FROM tick_messages m JOIN batch_offsets o
+      ON m.msg_partition = o.msg_partition AND m.msg_offset >= o.from_offset AND m.msg_offset < o.until_offset
+)"""
+
+TRIGGER_LAG_REPORT = _with(_READ) + """
+SELECT b.batch_id, b.processed_ts, count(r.msg_offset) AS records, max(r.msg_ts) AS newest_ts,
+       (epoch_us(b.processed_ts) - epoch_us(max(r.msg_ts))) / 1000000.0::DOUBLE AS lag_seconds,
+       epoch_us(b.processed_ts) - epoch_us(max(r.msg_ts)) <= 2000000 AS keeps_up
+FROM (SELECT batch_id, min(processed_ts) AS processed_ts FROM batch_offsets GROUP BY batch_id) b
+LEFT JOIN reads r ON r.batch_id = b.batch_id GROUP BY b.batch_id, b.processed_ts"""
+
+SIGNAL_DELIVERY_AUDIT = _with(_RECORDS, _HISTORY, _SCORED, _READ) + f"""
+SELECT *, CASE WHEN batches = 0 THEN 'missed' WHEN acks = 0 THEN 'unacknowledged' WHEN writes = 1 THEN 'once'
+               ELSE 'repeated' END AS status
+FROM (
+    SELECT s.msg_partition, s.msg_offset, s.key, s.ticker, s.signal, count(DISTINCT r.batch_id) AS batches,
+           count(DISTINCT w.write_id) AS writes, count(DISTINCT CASE WHEN w.ack_ts IS NOT NULL THEN w.write_id END) AS acks
+    FROM scored s LEFT JOIN reads r USING (msg_partition, msg_offset) LEFT JOIN sink_writes w ON w.batch_id = r.batch_id
+    WHERE s.signal IN {_SIGNALS} GROUP BY ALL
+)"""
+
+STORE_RECONCILIATION = _with(_HISTORY) + """
+SELECT _id, key, CASE WHEN key IS NULL THEN 'no_key' WHEN NOT found THEN 'no_source'
+                      WHEN ticker_agrees AND time_agrees AND price_agrees THEN 'same' ELSE 'changed' END AS status,
+       ticker_agrees, time_agrees, price_agrees
+FROM (
+    SELECT d._id, d.priceInfo.key AS key, h.rowkey IS NOT NULL AS found,
+           CASE WHEN found THEN d.priceInfo.ticker IS NOT DISTINCT FROM h.ticker END AS ticker_agrees,
+           CASE WHEN found THEN d.priceInfo.timeissued IS NOT DISTINCT FROM h.timeissued END AS time_agrees,
+           CASE WHEN found THEN CASE WHEN isfinite(d.priceInfo.price) THEN d.priceInfo.price END
+                                IS NOT DISTINCT FROM h.p END AS price_agrees
+    FROM price_documents d LEFT JOIN hist h ON h.rowkey = d.priceInfo.key
+)"""
+
 LAST_PRICE = _with(_HISTORY) + """
 SELECT ticker, rowkey, timeissued, p AS price FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY timeissued DESC NULLS LAST, rowkey DESC) AS r

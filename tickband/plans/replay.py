@@ -6,15 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickband.config import DEFAULTS, SIGNALS, ensure_checkpoint_dir
+from tickband.config import DEFAULTS, SIGNALS, ensure_checkpoint_dir, work_dir
 from tickband.functions.times import batch_start
 from tickband.operators import appending as AP
 from tickband.operators import bands as B
 from tickband.operators import documents as D
 from tickband.operators import monitoring as M
 from tickband.operators import ticks as T
+from tickband.operators import trades
 from tickband.operators import trailing as R
 from tickband.plans import inputs as I
+from tickband.sinks.files import write_table
 
 DOC_COLUMNS = ["batch_id", "msg_partition", "msg_offset", "priceInfo", "operation"]
 
@@ -152,6 +154,13 @@ def backtest_summary_by_ticker(spark: SparkSession, table_dir: str) -> DataFrame
     )
 
 
+def signal_trades(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every trade, with its gain, that follows the SELL and BUY signals on the stored history."""
+    backtest = f"{work_dir(spark)}/backtest"
+    write_table(backtest_signals(spark, table_dir).where(F.col("signal").isin("SELL", "BUY")), backtest)
+    return trades.signal_trades(spark.read.parquet(backtest))
+
+
 def replay_with_history_append(spark: SparkSession, table_dir: str, lookback: int = DEFAULTS.lookback,
                                z: float = DEFAULTS.z) -> DataFrame:
     """Replay where each batch's valid ticks join the history before the next batch.

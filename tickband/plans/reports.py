@@ -10,6 +10,7 @@ from tickband.operators import documents as D
 from tickband.operators import history as H
 from tickband.operators import monitoring as M
 from tickband.operators import ticks as T
+from tickband.operators import trades
 from tickband.plans import inputs as I
 from tickband.sources.tables import document_count as count_documents
 from tickband.sources.tables import document_scan as scan_documents
@@ -70,6 +71,11 @@ def late_ticks(spark: SparkSession, table_dir: str, threshold_seconds: float = 6
     return M.late_ticks(I.valid(spark, table_dir), threshold_seconds)
 
 
+def minute_bars(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One-minute open, high, low and close price bars per ticker, by issue time."""
+    return trades.minute_bars(T.dedup_ticks(I.parsed(spark, table_dir)))
+
+
 def arrival_lag_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Approximate quantiles of the delay between issue and arrival."""
     return M.lag_quantiles(I.valid(spark, table_dir))
