@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from tests.compare import assert_frames_match
 from tickband.config import ensure_checkpoint_dir, work_dir
 from tickband.plans import stores
 from tickband.sinks.files import write_table
+from tickband.sources.tables import DOCUMENT_SCHEMA, TICK_MESSAGE_SCHEMA
 
 
 def test_outputs_go_under_the_sessions_checkpoint_folder(spark):
@@ -33,3 +35,65 @@ def test_bucketed_history_upsert_holds_the_same_rows(spark, sf001, tmp_path):
     assert bucketed.columns == plain.columns == ["rowkey", "PRICE_INFO"]
     assert_frames_match(bucketed, plain.toPandas(), key=["rowkey"])
     assert len([d for d in os.listdir(tmp_path / "bucketed") if d.startswith("ticker_bucket=")]) <= 9
+
+
+@pytest.fixture()
+def tables(spark, tmp_path):
+    """Made up for the test: one batch with two signals of a ticker and a tick inside its band."""
+    folder = str(tmp_path / "tables")
+    start = dt.datetime(2026, 3, 16, 7, 0, 0, tzinfo=dt.timezone.utc)
+    ticks = [(1, 0.2, "k1,VOD,2026-03-16T07:00:00,110"), (2, 0.8, "k2,VOD,2026-03-16T07:00:00,102"),
+             (3, 1.5, "k3,VOD,2026-03-16T07:00:01,90")]
+    rows = [(0, off, start + dt.timedelta(seconds=s), "md", None, m) for off, s, m in ticks]
+    spark.createDataFrame(rows, TICK_MESSAGE_SCHEMA).write.parquet(f"{folder}/tick_messages.parquet")
+    _write_history(spark, folder, [("h1", "100"), ("h2", "102"), ("h3", "104")])
+    spark.createDataFrame([], DOCUMENT_SCHEMA).write.parquet(f"{folder}/price_documents.parquet")
+    return folder
+
+
+def _write_history(spark, folder, rows):
+    schema = "rowkey string, PRICE_INFO struct<ticker: string, timeissued: string, price: string>"
+    data = [(key, ("VOD", f"2026-03-16T06:00:0{key[1]}", price)) for key, price in rows]
+    spark.createDataFrame(data, schema).write.mode("append").parquet(f"{folder}/price_history.parquet")
+
+
+def _keys(spark, path, column="key"):
+    return sorted(r[0] for r in spark.read.parquet(path).select(column).collect())
+
+
+def test_backfills_of_adjoining_windows_share_a_batch(spark, tables, tmp_path):
+    out = str(tmp_path / "out")
+    windows = [("2026-03-16 07:00:00", "2026-03-16 07:00:01"), ("2026-03-16 07:00:01", "2026-03-16 07:00:02")]
+    for _ in range(2):  # the second time replaces, and repeats nothing
+        found = [[r["key"] for r in stores.downtime_backfill(spark, tables, *w, target=out).collect()] for w in windows]
+        assert found == [["k1"], ["k3"]]
+        assert _keys(spark, f"{out}/signals") == _keys(spark, f"{out}/alerts") == ["k1", "k3"]
+        assert _keys(spark, f"{out}/documents", "priceInfo.key") == ["k1", "k2", "k3"]
+
+
+def test_documents_of_a_window_follow_signals_of_the_whole_batch(spark, tables, tmp_path):
+    out = str(tmp_path / "out")
+    got = stores.downtime_backfill(spark, tables, "2026-03-16 07:00:00.5", "2026-03-16 07:00:01", target=out)
+    assert got.count() == 0
+    assert _keys(spark, f"{out}/documents", "priceInfo.key") == ["k2"]
+
+
+def test_sinks_lose_old_rows_when_the_history_moved(spark, tables, tmp_path):
+    alerts, documents = str(tmp_path / "alerts"), str(tmp_path / "documents")
+    assert stores.alert_sink(spark, tables, alerts).count() == 2
+    assert stores.document_sink(spark, tables, documents).count() == 3
+    _write_history(spark, tables, [("h4", "10"), ("h5", "200")])  # the band is wide now
+    assert stores.alert_sink(spark, tables, alerts).count() == 0
+    assert stores.document_sink(spark, tables, documents).count() == 0
+
+
+def test_document_sink_adds_the_replayed_documents(spark, sf001):
+    from tickband.plans import inputs, replay
+
+    got = stores.document_sink(spark, sf001)
+    stored = inputs.documents(spark, sf001)
+    expected = replay.replay_signal_documents(spark, sf001).select("priceInfo", "operation")
+    assert stored.select(got.columns).exceptAll(got).count() == 0
+    added = got.join(stored.select("_id"), "_id", "left_anti")
+    assert added.select("_id").distinct().count() == added.count() == expected.count()
+    assert added.select("priceInfo", "operation").exceptAll(expected).count() == 0

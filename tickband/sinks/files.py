@@ -45,25 +45,40 @@ def write_batch_slices(df: DataFrame, root: str, batch_col: str = "batch_id", fm
     )
 
 
+def replace_batch_slices(df: DataFrame, root: str, first: int | None = None, after: int | None = None) -> None:
+    """Write ``df`` as the whole output of the batches in ``[first, after)`` (default: of all batches).
+
+    As :func:`write_batch_slices`, but a batch of that range that was written
+    before and has no rows now loses its old ones. There is one small write
+    per such batch; a first run has none.
+    """
+    spark = df.sparkSession
+    stored = read_slices(spark, root, df).select("batch_id")
+    if first is not None:
+        stored = stored.where((F.col("batch_id") >= first) & (F.col("batch_id") < after))
+    emptied = []
+    if not stored.isEmpty():
+        emptied = stored.distinct().join(df.select("batch_id").distinct(), "batch_id", "left_anti").collect()
+    write_batch_slices(df, root)
+    for row in emptied:
+        write_batch_slices(spark.createDataFrame([], df.schema), root, batch_id=row["batch_id"])
+
+
 def read_slices(spark: SparkSession, root: str, schema_of: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
     """Read every batch slice written under ``root`` (empty when nothing was written).
 
-    With ``schema_of`` the columns get the written types back: partition
-    discovery would otherwise infer the slice column's type from folder names.
+    With ``schema_of`` the columns have the written types: partition discovery
+    would otherwise infer the slice column's type from folder names, and a
+    folder without any slice has no schema of its own.
     """
     if schema_of is None:
         return spark.read.format(fmt).load(root)
     try:
-        read = spark.read.format(fmt).load(root)
+        return spark.read.schema(schema_of.schema).format(fmt).load(root).select(*schema_of.columns)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema_of.schema)
-    have = {f.name: f.dataType.simpleString() for f in read.schema.fields}
-    return read.select(*[
-        F.col(f.name) if have.get(f.name) == f.dataType.simpleString() else F.col(f.name).cast(f.dataType).alias(f.name)
-        for f in schema_of.schema.fields
-    ])
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
