@@ -203,3 +203,27 @@ def test_an_unreadable_slice_is_an_error(spark, tmp_path):
     (tmp_path / "bad" / "batch_id=1" / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception):
         read_slices(spark, str(tmp_path / "bad"), like).count()
+
+
+def test_a_run_reports_what_it_read_found_and_saved(spark, sf001, tmp_path, capsys):
+    got = streams.signal_job_run(spark, sf001, root=str(tmp_path), collection="prices")
+    report = capsys.readouterr().out
+    assert "priceInfo" in report and "documents in the collection:" in report
+    row = got.first()
+    parsed = S.parse_ticks(spark, sf001)
+    assert row["records"] == parsed.count() == row["valid"] + row["rejected"]
+    assert row["valid"] == parsed.where("error IS NULL").count()
+    assert row["signals"] == S.high_value_ticks(spark, sf001).count() <= row["documents_saved"] <= row["valid"]
+    assert row["alerts"] == S.alert_messages(spark, sf001).count()
+    assert spark.read.parquet(str(tmp_path / "out" / "prices")).count() == row["documents_saved"]
+    # Called again on the same root, nothing is left to read and the report stays.
+    assert streams.signal_job_run(spark, sf001, root=str(tmp_path), collection="prices").first() == row
+
+
+def test_literal_documents_have_ids_of_their_own(spark, live):
+    batch = _ticks(spark, [(1, 0, "k1,VOD,2026-03-16T07:00:00,110"), (2, 0, "k2,VOD,2026-03-16T07:00:00,90")]).select(
+        "msg_partition", "msg_offset", "msg_ts", "msg_value").withColumn("op_time", F.lit("1773644400000"))
+    job = SignalJob(history_path=live["history"], out_root=live["out"], mode="literal")
+    job.process(batch, 7)
+    docs = spark.read.parquet(job.outputs()["documents"])
+    assert docs.count() == docs.select("_id").distinct().count() == 4

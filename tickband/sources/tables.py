@@ -100,11 +100,6 @@ def history_scan(spark: SparkSession, path: str) -> DataFrame:
     return read_wide_table(spark, path, HISTORY_CATALOG)
 
 
-def history_scan_of(raw: DataFrame) -> DataFrame:
-    """The history catalog applied to an already loaded (for instance pruned) stored table."""
-    return apply_catalog(raw, HISTORY_CATALOG)
-
-
 def document_scan(spark: SparkSession, path: str, fmt: str = "parquet",
                   options: dict | None = None, report: bool = True) -> DataFrame:
     """Load the document collection with its nested schema.
