@@ -49,9 +49,10 @@ def odd() -> str:
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the tables registered as views."""
+    """A DuckDB connection with the folder's tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_dir}/{t}.parquet')")
+        if os.path.exists(f"{table_dir}/{t}.parquet"):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_dir}/{t}.parquet')")
     return con

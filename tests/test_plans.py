@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tickband.plans import replay, reports, signals
+from tickband.plans import audits, replay, reports, signals
 
 JOBS = {
     **{n: getattr(signals, n) for n in (
@@ -15,13 +15,14 @@ JOBS = {
     **{n: getattr(replay, n) for n in (
         "operation_stamp", "price_documents", "replay_signal_documents", "replay_signal_documents_literal",
         "largest_batches", "batch_profile", "band_asof", "asof_signals", "lookahead_signal_diff", "rolling_bands",
-        "backtest_signals", "backtest_summary_by_ticker", "replay_with_history_append")},
+        "backtest_signals", "backtest_summary_by_ticker", "signal_trades", "replay_with_history_append")},
     **{n: getattr(reports, n) for n in (
         "history_quality", "history_duplicates", "history_daily_stats", "document_count", "document_filter",
         "flat_documents", "document_duplicates", "document_batches", "document_ticker_summary", "late_ticks",
         "arrival_lag_quantiles", "approx_distinct_tickers_per_day", "approx_top_tickers", "ticker_activity",
         "reject_summary", "signal_summary_by_ticker", "signal_summary_by_day", "top_signalling_tickers",
-        "ticker_coverage", "ticker_containment")},
+        "ticker_coverage", "ticker_containment", "minute_bars")},
+    **{n: getattr(audits, n) for n in ("trigger_lag_report", "signal_delivery_audit", "store_reconciliation")},
 }
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickband.config import DEFAULTS, SIGNALS, ensure_checkpoint_dir, work_dir
+from tickband.config import DEFAULTS, SIGNALS, work_dir
 from tickband.functions.times import batch_start
 from tickband.operators import appending as AP
 from tickband.operators import bands as B
@@ -16,7 +16,7 @@ from tickband.operators import ticks as T
 from tickband.operators import trades
 from tickband.operators import trailing as R
 from tickband.plans import inputs as I
-from tickband.sinks.files import write_table
+from tickband.sinks.files import read_slices, write_batch_slices, write_table
 
 DOC_COLUMNS = ["batch_id", "msg_partition", "msg_offset", "priceInfo", "operation"]
 
@@ -184,25 +184,31 @@ def incremental_latest_n(spark: SparkSession, table_dir: str, lookback: int = DE
     ticker. Each step takes the rows written by a run of replay batches
     (``batches_per_step`` of them, a UTC day of 2-second batches by
     default; the last write of a key wins) and advances the state with
-    :func:`~tickband.operators.appending.advance_latest_n`. Each step's
+    :func:`~tickband.operators.appending.advance_latest_n`. The written rows
+    are stored once, by step, so that a step reads only its own. Each step's
     state is checkpointed, so lineage stays short and a lost executor
     recomputes one step only. The final state equals ``latest_n`` of the
     history after every batch.
     """
-    valid = T.with_batch(I.valid(spark, table_dir))
-    written = AP.written_ticks(valid).withColumn("step", F.floor(F.col("batch_id") / batches_per_step))
+    ticks = AP.written_ticks(T.with_batch(I.valid(spark, table_dir))).withColumn(
+        "step", F.floor(F.col("batch_id") / batches_per_step)
+    )
+    stored = f"{work_dir(spark)}/written"
+    write_batch_slices(ticks, stored, batch_col="step")
+    written = read_slices(spark, stored, ticks)
     history = I.history(spark, table_dir)
-    ensure_checkpoint_dir(spark)
+
+    def last_written(rows: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct("ticker", "timeissued", "price"), F.col("batch_id")).alias("v")
+        return rows.groupBy(F.col("key").alias("rowkey")).agg(row).select("rowkey", "v.*")
+
     state = B.latest_n(history, lookback).checkpoint()
-    steps = [r["step"] for r in written.select("step").distinct().orderBy("step").collect()]
-    last = F.max_by(F.struct("ticker", "timeissued", "price"), F.col("batch_id")).alias("v")
-    for step in steps:
-        upto = written.where(F.col("step") <= step)
-        changes = (
-            upto.where(F.col("step") == step).groupBy(F.col("key").alias("rowkey")).agg(last)
-            .select("rowkey", "v.*")
-        )
-        current = upto.groupBy(F.col("key").alias("rowkey")).agg(last).select("rowkey", "v.*")
-        history_now = history.join(current.select("rowkey"), "rowkey", "left_anti").unionByName(current)
-        state = AP.advance_latest_n(state, changes, history_now, lookback).checkpoint()
+    for step in [r["step"] for r in written.select("step").distinct().orderBy("step").collect()]:
+        def history_of(tickers: DataFrame, step=step) -> DataFrame:
+            current = last_written(written.where(F.col("step") <= step))
+            unwritten = history.join(tickers, "ticker", "left_semi").join(current.select("rowkey"), "rowkey", "left_anti")
+            return unwritten.unionByName(current.join(tickers, "ticker", "left_semi").select(*unwritten.columns))
+
+        changes = last_written(written.where(F.col("step") == step))
+        state = AP.advance_latest_n(state, changes, history_of, lookback).checkpoint()
     return state.select("rowkey", "ticker", "timeissued", "price", F.col("rank").cast("int").alias("rank"))
