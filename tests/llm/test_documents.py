@@ -116,13 +116,33 @@ def test_line_chunks(docs, spark):
     more = spark.createDataFrame([(*r, 9) for r in rows], "doc_id long, text string, n_chars long")
     found = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(more).collect()}
     assert [found[k].text for k in (1, 3, 4, 5)] == [rows[0][1], "alone\nlines", None, ""]
-    assert found[2].removed_lines >= 6 and found[2].n_chars == len(found[2].text)
-    assert found[2].text.startswith("Other\n") and found[2].text.endswith("end")
-    kept = Counter(found[2].text.split("\n"))
-    assert sum(kept.values()) + found[2].removed_lines == 15 and set(kept) <= set(rows[1][1].split("\n"))
+    assert found[2].removed_lines == 12 and found[2].n_chars == len(found[2].text)
+    assert found[2].text == "Other\nstart\nend"
     assert line_chunks.remove_repeated_chunks(docs).count() == docs.count()
 
 
+def test_short_passages_go_in_any_surroundings(spark):
+    rows, expected = [], {}
+    for k in range(40):
+        passage = [sentence(1000 + 10 * k + j, 12) for j in range(2 + k % 4)]
+        for copy in range(3):
+            # "Share" and "More" are repeated too, but never beside the same line.
+            before = [f"Start {k} {copy}", "Share", f"By {k} {copy}"][3 - k // 4 % 4 :]
+            after = [f"End {k} {copy}", "More", f"Bye {k} {copy}"][: (k + copy) % 4]
+            doc = 40 * copy + k
+            rows.append((doc, "\n".join(before + passage + after)))
+            expected[doc] = "\n".join(before + (passage if copy == 0 else []) + after)
+    found = line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert {r.doc_id: r.text for r in found.collect()} == expected
+
+
+def test_repeats_within_a_document_and_lines_repeated_alone(spark):
+    texts = ["x\nx\nx\nx\nx", "a\nb\n\nc\nd\na\nb\n\nc", "b\n\n\nd\n\n\n", "c\n\nb\n\n\ne", "a\n\nb\n\nc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs).collect()}
+    assert found == {0: "x\nx", 1: "a\nb\n\nc\nd", 2: texts[2], 3: texts[3], 4: "a\n"}
+
+
 def test_edit_fingerprints(docs):
     rows = sorted((r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect())
     found = {r.doc_id: r for r in order_minhash.compare_with_edits(docs).collect()}

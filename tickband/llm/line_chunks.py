@@ -6,78 +6,80 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tickband.llm.common import saved, small
 
-FACTOR = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
-LAST_64 = (1 << 64) - 1
 
+def line_pairs(text: str) -> list[tuple[int, int, int]]:
+    """Every two lines that follow each other: the first one's number, the number behind the second, a hash.
 
-def chunks(text: str, window: int = 2) -> list[tuple[int, int]]:
-    """Cut a text into chunks of lines; returns each chunk's first line and the line behind it.
-
-    A hash rolls over the hashes of the last ``window`` lines. A chunk ends where that hash is smaller
-    than its neighbours, so chunks have two lines or more, except perhaps the last. A boundary
-    depends on the lines around it only: a passage is cut alike wherever it stands, apart from its
-    first and last lines.
+    Blank lines are no lines of their own; those between the two belong to the pair.
     """
-    rolled, recent, top = [], [], pow(FACTOR, window, 1 << 64)
-    value = 0
-    for line in text.split("\n"):
-        recent.append(xxhash.xxh64_intdigest(line))
-        value = (value * FACTOR + recent[-1]) & LAST_64
-        if len(recent) > window:
-            value = (value - recent.pop(0) * top) & LAST_64
-        rolled.append(value)
-    ends = [i + 1 for i in range(1, len(rolled) - 1) if rolled[i - 1] > rolled[i] <= rolled[i + 1]]
-    return list(zip([0, *ends], [*ends, len(rolled)]))
+    lines = text.split("\n")
+    full = [i for i, line in enumerate(lines) if line.strip()]
+    return [(a, b + 1, xxhash.xxh64_intdigest("\n".join(lines[a : b + 1])) - (1 << 63)) for a, b in zip(full, full[1:])]
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove chunks of two or more lines that occur before, in this or another document.
+    """Remove every passage of two or more lines that occurs before, in this or another document.
+
+    ``docs`` has ``doc_id`` and ``text``. A hash rolls over every two lines. A chunk reaches as far as
+    these pairs follow each other in an earlier place too, so its ends do not depend on the lines
+    around it. Earlier means a smaller doc_id or, in one document, further up without a shared
+    line. A chunk is removed only after its bytes are compared with that place. The first occurrence of
+    every line stays, and so does a line that is repeated alone, without its neighbours.
 
-    ``docs`` has ``doc_id`` and ``text``. Of equal chunks, the one in the smallest doc_id and
-    there the first stays; a chunk is removed only after its bytes are compared with that one.
     Returns all columns with the new ``text`` (and ``n_chars``, if there is one) and the column
-    ``removed_lines``. Documents may end up empty but are not dropped. Null texts stay null; single
-    lines are never removed; rows that repeat a doc_id count as one document. An empty table gives
-    an empty table.
+    ``removed_lines``. Documents may end up empty but are not dropped. Null texts stay null; rows that
+    repeat a doc_id count as one document. An empty table gives an empty table.
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in small(batches):
-            rows = []
-            for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
-                lines = (text or "").split("\n")
-                for a, z in chunks(text or ""):
-                    if z - a > 1:
-                        rows.append((doc, a, z, xxhash.xxh64_intdigest("\n".join(lines[a:z])) - (1 << 63)))
+            texts = zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist())
+            rows = [(doc, *pair) for doc, text in texts for pair in line_pairs(text or "")]
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "z", "digest"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    places = saved(texts.mapInArrow(listed, "doc_id long, a int, z int, digest long"))
-    firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "a", "z")).alias("first"), F.count("*").alias("n"))
-    firsts = saved(firsts.where("n > 1").select("digest", "first"))
-    lines = "array_join(slice(split(text, '\\n', -1), a + 1, z - a), '\\n')"
+    pairs = texts.mapInArrow(listed, "doc_id long, a int, z int, digest long")
+    firsts = pairs.groupBy("digest").agg(F.min(F.struct("doc_id", "a", "z")).alias("first"), F.count("*").alias("n"))
+    later = (
+        pairs.join(firsts.where("n > 1").select("digest", "first"), "digest")
+        .where("doc_id <> first.doc_id OR a >= first.z")
+        .select("doc_id", "a", "z", F.col("first.doc_id").alias("first_doc"), (F.col("first.a") - F.col("a")).alias("shift"))
+    )
+    passage = ["doc_id", "first_doc", "shift"]
+    along = Window.partitionBy(*passage).orderBy("a")
+    begins = F.coalesce(F.lag("z").over(along) <= F.col("a"), F.lit(True)).cast("int")
+    chunks = saved(
+        later.withColumn("begins", begins)
+        .withColumn("nth", F.sum("begins").over(along))
+        .groupBy(*passage, "nth")
+        .agg(F.min("a").alias("a"), F.max("z").alias("z"))
+        .select("doc_id", "a", "z", "first_doc", F.expr("a + shift AS first_a"), F.expr("z + shift AS first_z"))
+    )
+    place = ["first_doc", "first_a", "first_z"]
+    lines = "array_join(slice(split(text, '\\n', -1), first_a + 1, first_z - first_a), '\\n')"
     kept = (
-        firsts.select("digest", "first.*")
-        .join(texts.where("text IS NOT NULL"), "doc_id")
-        .select("digest", F.expr(lines).alias("original"))
+        chunks.select(*place)
+        .distinct()
+        .join(texts.where("text IS NOT NULL").withColumnRenamed("doc_id", "first_doc"), "first_doc")
+        .select(*place, F.expr(lines).alias("original"))
     )
-    later = places.join(firsts, "digest").where("struct(doc_id, a, z) <> first").select("digest", "doc_id", "a", "z")
-    repeats = later.join(kept, "digest").groupBy("doc_id").agg(F.collect_set(F.struct("a", "z", "original")).alias("_repeats"))
+    repeats = chunks.join(kept, place).groupBy("doc_id").agg(F.collect_set(F.struct("a", "z", "original")).alias("_repeats"))
 
     def cut(text: str | None, repeats) -> tuple[str | None, int]:
         if text is None or repeats is None:
             return text, 0
-        kept_lines: list[str | None] = list(text.split("\n"))
+        lines = text.split("\n")
+        kept_lines: list[str | None] = list(lines)
         for r in repeats:
-            if "\n".join(text.split("\n")[r["a"] : r["z"]]) == r["original"]:
+            if "\n".join(lines[r["a"] : r["z"]]) == r["original"]:
                 kept_lines[r["a"] : r["z"]] = [None] * (r["z"] - r["a"])
         left = [line for line in kept_lines if line is not None]
         return "\n".join(left), len(kept_lines) - len(left)
