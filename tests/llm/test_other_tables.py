@@ -109,6 +109,22 @@ def test_page_text(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_its_article(spark):
+    plain = "<div>Daily News</div>{}<div>Contact us</div>"
+    story = lambda k: [f"Paragraph {n} of story {k} tells what animal {n * k} did." for n in range(1, 21)]
+    html = lambda lines: plain.format("".join(f"<p>{line}</p>" for line in lines))
+    changed = [*story(1)[:-1], "Read 7 times"]
+    rows = [(k, f"http://a.example/1?from={k}", html(story(1))) for k in range(30)]
+    rows += [(30, "http://a.example/1?from=x", html(changed)), (31, "http://a.example/2", html(story(2)))]
+    rows += [(40 + k, f"http://b.example/?{k}", html(story(3))) for k in range(2)]
+    rows += [(50, "http://c.example/1", html(story(4))), (51, "http://c.example/2", html(story(5))), (52, "http://c.example/2?a", html(story(5)))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    found = {r.page_id: r.text for r in page_text.main_text(pages).collect()}
+    expected = {k: story(1) for k in range(30)} | {30: changed, 31: story(2), 50: story(4), 51: story(5), 52: story(5)}
+    expected |= {k: ["Daily News", *story(3), "Contact us"] for k in (40, 41)}  # no other page shows the template
+    assert found == {k: " ".join(lines) for k, lines in expected.items()}
+
+
 def archive(version: int, records: list[tuple[str, bytes]]) -> bytes:
     middle = b"" if version == 1 else b" 200 - - 0 f"
     block = b"%d 0 Somebody\nfields\n" % version
