@@ -35,6 +35,15 @@ def test_language_of_odd_texts(spark):
     assert language_id.identify(docs.limit(0)).count() == 0
 
 
+def test_rare_languages_and_copies_in_a_sample(spark):
+    rows = [(f"the cat and the dog number {k}", "en") for k in range(600)] + [("der Hund und die Katze", "de")] * 400
+    rows += [(f"kissa ja koira {k}", "fi") for k in range(2)]
+    docs = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, lang string").repartition(3)
+    model = language_id.fit(docs, max_docs=30)
+    assert model.languages == ["de", "en", "fi"] and model.predict("koira ja kissa")[0] == "fi"
+    assert (model.weights == language_id.fit(docs.dropDuplicates(["text"]), max_docs=30).weights).all()
+
+
 def test_packed_pieces_are_the_tokens_in_order(spark):
     pick = random.Random(4)
     word = lambda: "".join(pick.choice("abcdeéßñ.,'7 ") for _ in range(9))

@@ -55,13 +55,21 @@ class Model:
 def fit(docs: DataFrame, max_docs: int = 20_000) -> Model:
     """Learn the languages of ``docs`` from ``text`` and ``lang``; rows without either are skipped.
 
-    Above ``max_docs`` labelled rows, a sample of about that many is used, chosen by hashed text,
-    so that what the counting tasks and the driver hold is bounded.
+    Copies of a text count once. Above ``max_docs`` different texts, a sample of about that many is
+    used, so that what the counting tasks hold is bounded. Each language has an equal part of it, chosen
+    by hashed text; what a rare language leaves of its part goes to the others.
     """
     labelled = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_docs / max(1, labelled.count()))
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()
+    shares, left = [], max_docs
+    for k, (lang, n) in enumerate(sorted(sizes, key=lambda r: r.n)):
+        taken = min(n, max(1, left // (len(sizes) - k)))
+        shares.append((lang, taken / n))
+        left -= taken
+    if any(share < 1 for _, share in shares):
+        chosen = F.broadcast(docs.sparkSession.createDataFrame(shares, "lang string, share double"))
+        labelled = labelled.join(chosen, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    labelled = labelled.select("text", "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
