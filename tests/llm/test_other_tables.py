@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tickband.llm import arc, language_id, near_vectors, packing, page_text
-from tickband.llm.jobs import tokenizer_path
+from tickband.llm.jobs import stored_payloads, tokenizer_path
 from tickband.llm.tokens import WordTokens
 
 
@@ -165,6 +165,17 @@ def test_archives_survive_conversion(spark, tmp_path, version):
     assert arc.arc_records(archives.where("path = 'two'")).count() >= 5
 
 
+def test_damaged_payloads_show(spark):
+    whole = b"a page's text"
+    told = {"X-Page-Id": "1", "X-Payload-Length": "13", "WARC-Payload-Digest": "sha256:" + hashlib.sha256(whole).hexdigest()}
+    # The second payload is cut short on purpose.
+    rows = [(told | {"WARC-Type": "response"}, "", whole), (told | {"WARC-Type": "response", "X-Page-Id": "2"}, "", whole[:5])]
+    rows += [(told | {"WARC-Type": "revisit", "X-Page-Id": "3", "X-Refers-To-Page-Id": "1"}, "", b""), ({"WARC-Type": "warcinfo"}, "", b"")]
+    found = {r.page_id: r for r in stored_payloads(spark.createDataFrame(rows, arc.WARC_RECORD)).collect()}
+    assert {k: r.payload_bytes for k, r in found.items()} == {1: 13, 2: 5, 3: 13}
+    assert {k: r.payload_digest for k, r in found.items()} == {k: hashlib.sha256(whole[:n]).hexdigest() for k, n in ((1, 13), (2, 5), (3, 13))}
+
+
 @pytest.mark.parametrize("hot", [8192, 6])
 def test_near_vectors(spark, monkeypatch, hot):
     monkeypatch.setattr(near_vectors, "HOT_ROWS", hot)

@@ -63,6 +63,23 @@ def documents_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def stored_payloads(records: DataFrame) -> DataFrame:
+    """Length and SHA-256 of the payload of every page in ``read_warc`` output.
+
+    They are taken from the payload itself; only a revisit, which has none, tells them in its header.
+    """
+    header = lambda name: F.col("headers")[name]
+    revisit = header("WARC-Type") == "revisit"
+    told = F.regexp_replace(header("WARC-Payload-Digest"), "^sha256:", "")
+    return records.where(header("X-Page-Id").isNotNull()).select(
+        header("X-Page-Id").cast("long").alias("page_id"),
+        F.when(revisit, header("X-Payload-Length").cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(revisit, told).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        header("WARC-Type").alias("record_type"),
+        header("X-Refers-To-Page-Id").cast("long").alias("refers_to"),
+    )
+
+
 def converted_archives(archives: DataFrame) -> DataFrame:
     """Convert ARC files to WARC, write them and report every response read back.
 
@@ -79,14 +96,7 @@ def converted_archives(archives: DataFrame) -> DataFrame:
         "X-Payload-Length": F.col("payload_bytes"),
     }
     arc.write_warc(arc.convert(records, first_by="page_id"), folder, extra)
-    header = lambda name: F.col("headers")[name]
-    return arc.read_warc(spark, folder).where(header("X-Page-Id").isNotNull()).select(
-        header("X-Page-Id").cast("long").alias("page_id"),
-        header("X-Payload-Length").cast("long").alias("payload_bytes"),
-        F.regexp_replace(header("WARC-Payload-Digest"), "^sha256:", "").alias("payload_digest"),
-        header("WARC-Type").alias("record_type"),
-        header("X-Refers-To-Page-Id").cast("long").alias("refers_to"),
-    )
+    return stored_payloads(arc.read_warc(spark, folder))
 
 
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
