@@ -8,13 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickband.config import work_dir
-from tickband.llm import arc, language_id, line_chunks, mixing, near_vectors, order_minhash, packing, page_text, repeats, simhash
+from tickband.llm import (
+    arc,
+    collocations,
+    language_id,
+    line_chunks,
+    mixing,
+    near_vectors,
+    order_minhash,
+    packing,
+    page_text,
+    periodic_runs,
+    prefix_tokens,
+    repeats,
+    simhash,
+)
 from tickband.llm.common import table
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The word-level BPE tokenizer's file in ``folder``, by default that named by TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's file, by default the word-level BPE one, in ``folder`` or that named by TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -107,3 +121,37 @@ def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Embeddings with the number of vectors at cosine 0.95 or more and their group."""
     return near_vectors.near_duplicate_vectors(table(spark, table_dir, "embeddings"), threshold=0.95)
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.find_runs(docs, least=12)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 2000 most cohesive phrases of each language."""
+    return collocations.collocations(table(spark, table_dir, "documents"), longest=5, least=100, top=2000)
+
+
+def token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tokens of every document, whether they exceed a budget of 512, and how many characters stay within it."""
+    counts = prefix_tokens.prefix_counts(table(spark, table_dir, "documents"), tokenizer_path(name="byte_bpe_50k.json"))
+    return counts.select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > 512).alias("over_limit"),
+        prefix_tokens.longest_within(F.col("steps"), 512).alias("fitting_chars"),
+    )
