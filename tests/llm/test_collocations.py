@@ -19,9 +19,9 @@ def expected(rows, longest: int, least: int, top: int) -> list[tuple]:
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         for piece in re.split(r"[.,;:!?\n\v\f\r]", lower):
             words = re.findall(r"[^ \t]+", piece)
-            total[lang or "und"] += len(words)
+            total["und" if lang is None else lang] += len(words)
             for k in range(1, longest + 1):
-                counts[lang or "und"].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
+                counts["und" if lang is None else lang].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
     out = []
     for lang, found in counts.items():
         wanted = {p: a for p, a in found.items() if len(p) > 1 and a >= least}
@@ -49,7 +49,7 @@ def texts() -> list[tuple]:
     rows = []
     for i in range(300):
         text = "".join(pick.choice(words) + pick.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n"]) for _ in range(pick.randrange(40)))
-        rows.append((i, text + " in New York City today", pick.choice(["en", "de", None]), i, "x"))
+        rows.append((i, text + " in New York City today", pick.choice(["en", "e", "zh +%20", "", None]), i, "x"))
     return rows + [(i, t, "en", 0, None) for i, t in enumerate(["", None, " .,. ", "one"] + ["same text again and again"] * 30)]
 
 
@@ -77,8 +77,8 @@ def test_long_texts_are_cut_between_phrases(monkeypatch):
     rows = [t or "" for _, t, *_ in texts()]
     counts = Counter()
     for part, langs in collocations._portions(pa.array(rows), pa.array(["en"] * len(rows))):
-        counts.update({(r["phrase"]): r["n"] for r in collocations._windows(part, langs, 5).to_pylist()})
-    whole = {r["phrase"]: r["n"] for r in collocations._windows(pa.array(rows), pa.array(["en"] * len(rows)), 5).to_pylist()}
+        counts.update({r["window"]: r["n"] for r in collocations._windows(part, langs, 5).to_pylist()})
+    whole = {r["window"]: r["n"] for r in collocations._windows(pa.array(rows), pa.array(["en"] * len(rows)), 5).to_pylist()}
     assert counts == whole
 
 

@@ -38,7 +38,7 @@ def _portions(texts: pa.Array, langs: pa.Array) -> Iterator[tuple[pa.Array, pa.A
 
 
 def _windows(texts: pa.Array, langs: pa.Array, longest: int) -> pa.RecordBatch:
-    """How often each window occurs: a word and up to ``longest - 1`` after it, each closed by a space."""
+    """How often each window occurs: language, word and up to ``longest - 1`` words after it, each closed by a space."""
     pieces = pc.split_pattern_regex(pc.ascii_lower(texts), ENDS)
     lang = langs.take(pc.list_parent_indices(pieces))
     words = pc.split_pattern_regex(pieces.flatten(), r"[ \t]+")
@@ -53,42 +53,34 @@ def _windows(texts: pa.Array, langs: pa.Array, longest: int) -> pa.RecordBatch:
         inside[: n - k] = number[k:] == number[: n - k]
         index = pa.array(np.arange(k, n + k), mask=~inside)
         parts.append(flat.take(index))
-    phrase = pc.binary_join_element_wise(*parts, "", " ", null_handling="skip")
-    rows = pa.table({"lang": lang.take(piece), "phrase": phrase, "n": pa.array(np.ones(n, np.int64))})
-    found = rows.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).combine_chunks()
-    return pa.RecordBatch.from_arrays([found[c].combine_chunks() for c in ("lang", "phrase", "n_sum")], ["lang", "phrase", "n"])
+    window = pc.binary_join_element_wise(lang.take(piece), *parts, "", " ", null_handling="skip")
+    found = pa.table({"window": window, "n": pa.array(np.ones(n, np.int64))}).group_by("window").aggregate([("n", "sum")])
+    return pa.RecordBatch.from_arrays([found[c].combine_chunks() for c in ("window", "n_sum")], ["window", "n"])
 
 
 def _starts(batches: Iterator[pa.RecordBatch], longest: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases that windows in prefix order start with, in portions.
+    """Counts of all that sorted windows start with, from the language alone to all words, in portions.
 
-    Windows with the same first words follow each other, so each count is the sum of a run. Runs that
-    may go on beyond the batch are always returned; others only with ``least`` occurrences. The empty phrase counts all words.
+    Windows with the same start follow each other, so each count is the sum of a run. Runs that may go
+    on beyond the batch are always returned; others only with ``least`` occurrences, but for languages.
     """
     for b in batches:
-        lang, phrase, n = (b.column(i) for i in range(3))
-        count = n.to_numpy()
-        other = np.ones(len(count), bool)
-        other[1:] = pc.not_equal(lang[1:], lang[:-1]).to_numpy(zero_copy_only=False)
-        words = pc.split_pattern(phrase, " ")  # the last part is empty
+        count = b.column("n").to_numpy()
+        words = pc.split_pattern(b.column("window"), " ")  # the last part is empty
         width = pc.list_value_length(words).to_numpy() - 1
-        start = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+        start = words.offsets.to_numpy()[:-1]
         flat = words.flatten()
+        other = np.zeros(len(count), bool)
+        other[:1] = True
         for k in range(longest + 1):
-            if k:
-                word = flat.take(pa.array(start + k - 1, mask=width < k))
-                differs = pc.not_equal(word[1:], word[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
-                other[1:] |= differs
+            word = flat.take(pa.array(start + k, mask=width <= k))
+            other[1:] |= pc.not_equal(word[1:], word[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
             first = np.flatnonzero(other)
             total = np.add.reduceat(count, first)
-            keep = ((total >= least) | (first == 0) | (first == first[-1])) & (width[first] >= k)
+            keep = ((total >= least) | (first == 0) | (first == first[-1]) | (k == 0)) & (width[first] > k)
             at, total = first[keep], total[keep]
-            if k:
-                keys = [flat.take(pa.array(start[at] + j)) for j in range(k)]
-                name = pc.binary_join_element_wise(*keys, "", " ")
-            else:
-                name = pa.array([""] * len(at), pa.string())
-            yield pa.RecordBatch.from_arrays([lang.take(pa.array(at)), name, pa.array(total)], ["lang", "phrase", "n"])
+            parts = [flat.take(pa.array(start[at] + j)) for j in range(k + 1)]
+            yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(*parts, "", " "), pa.array(total)], ["window", "n"])
 
 
 def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> DataFrame:
@@ -106,12 +98,14 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> DataFr
             for texts, langs in _portions(b.column("text"), b.column("lang")):
                 yield _windows(texts, langs, longest)
 
-    kind = "lang string, phrase string, n long"
-    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    ordered = rows.mapInArrow(cut, kind).repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    kind = "window string, n long"
+    lang = F.url_encode(F.coalesce("lang", F.lit("und")))  # without spaces
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"))
+    ordered = rows.mapInArrow(cut, kind).repartitionByRange("window").sortWithinPartitions("window")
     parts = ordered.mapInArrow(lambda batches: _starts((b for b in batches if b.num_rows), longest, least), kind)
-    counts = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= least) | (F.col("phrase") == ""))
+    counts = parts.groupBy("window").agg(F.sum("n").alias("n"))
+    first, rest = F.regexp_extract("window", "^([^ ]*) ", 1), F.regexp_replace("window", "^[^ ]* ", "")
+    return counts.select(F.url_decode(first).alias("lang"), rest.alias("phrase"), "n").where(f"n >= {int(least)} or phrase = ''")
 
 
 def _stream(counts: DataFrame, longest: int, side: str) -> DataFrame:

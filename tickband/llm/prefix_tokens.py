@@ -31,7 +31,7 @@ class PrefixTokens:
     So one pass finds the counts of all prefixes. Segments are remembered, ``remember`` at most.
     """
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str, remember: int = 400_000):
         from ahocorasick import Automaton
         from tokenizers import Tokenizer
 
@@ -108,7 +108,7 @@ class PrefixTokens:
                     counts[at + 1] = counts[at + 1 - size] + 1
         if shown in CONTRACTIONS:
             counts[2] = 2
-        remember(self.pieces, shown, counts[1:], self.remember)
+        remember(self.pieces, shown, counts[1:], self.remember // 2)
         return counts[1:]
 
     def follows(self, pair: int) -> bool:
@@ -116,7 +116,7 @@ class PrefixTokens:
         before, token = pair >> 32, pair & 0xFFFFFFFF
         parts = [t.id + 1 for t in self.model.tokenize(self.names[before] + self.names[token])]
         found = parts == ([before, token] if before else [token])
-        remember(self.apart, pair, found, 4 * self.remember)
+        remember(self.apart, pair, found, 2 * self.remember)
         return found
 
 
