@@ -75,6 +75,14 @@ def test_packed_pieces_are_the_tokens_in_order(spark):
     assert len(sequences) <= len(gaps) + 1
 
 
+def test_tokens_of_every_letter_and_sign():
+    signs = [c for c in map(chr, range(1, 0x2FFF)) if not "\ud800" <= c <= "\udfff"]
+    texts = [t for c in signs for t in (f"A{c},", f"{c}.", f"x{c}b{c}'s")] + ["PARTİSİ, ΟΔΟΣ. Ｆｕｌｌ, K, x́."]
+    tokens, whole = WordTokens(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[:-1].tolist() for ids in tokens.encode(pa.array(texts))] == expected
+
+
 def test_tokens_of_part_of_a_column():
     texts = pa.array(["à é", "ça va à", None, "été, là."] * 3)
     tokens = WordTokens(tokenizer_path())

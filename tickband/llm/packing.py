@@ -16,7 +16,7 @@ from tickband.llm.common import small
 from tickband.llm.tokens import WordTokens
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-GROUP_DOCS = 20_000  # documents packed together, about
+GROUP_PIECES = 20_000  # pieces packed together, at most about
 
 
 @lru_cache(maxsize=1)
@@ -85,10 +85,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     the piece's place in its sequence, without gaps. Repeated rows are packed as often as they
     occur; other columns are ignored; an empty table gives an empty table.
 
-    Documents are dealt by hashed id into groups of about ``GROUP_DOCS``, and each group is packed
+    Pieces are dealt by hash into groups of ``GROUP_PIECES`` or fewer, and each group is packed
     on its own, longest pieces first; a group leaves few bins partly filled.
     """
-    groups = max(1, round(docs.count() / GROUP_DOCS))
+    # A document is one piece and one more for every ``capacity`` tokens, which have a byte each at least.
+    most = docs.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / capacity).first()[0]
+    groups = max(1, round(most / GROUP_PIECES))
     pieces = token_pieces(docs, tokenizer, capacity)
     dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
 

@@ -35,7 +35,7 @@ class WordTokens:
         self.known: dict[str, bytes] = {}
 
     def word(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ",." and word[-2].isalpha():  # the sign is a token of its own
+        if len(word) > 1 and word[-1] in ",." and word[-2].isalpha() and word[-2] < "\u0130":  # the sign is a token of its own
             found = self.remembered(word[:-1]) + self.remembered(word[-1])
         elif word.isalpha() and is_normalized("NFC", word) and "\u0130" not in word and "\u03a3" not in word:
             shown = word if word.isascii() else word.lower().encode().decode("latin-1").translate(HIDDEN)
