@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickband.config import table_path
-from tickband.operators import delivery
+from tickband.operators import delivery, offsets
 from tickband.operators import ticks as T
 from tickband.plans import inputs as I
 from tickband.plans.signals import high_value_ticks
@@ -30,3 +30,8 @@ def signal_delivery_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 def store_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every stored document against the history row it came from."""
     return delivery.reconcile(I.documents(spark, table_dir), I.history_prices(spark, table_dir))
+
+
+def offset_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Offset ranges of the topic that the live job skipped or read more than once."""
+    return offsets.offset_gaps(_log(spark, table_dir, "batch_offsets"))

@@ -497,6 +497,41 @@ SELECT ticker, day, n, mean, sd, lower, upper,
        (upper - lower) - lag(upper - lower) OVER (PARTITION BY ticker ORDER BY day) AS width_change
 FROM banded"""
 
+OFFSET_GAPS = """
+WITH reads AS (
+    SELECT DISTINCT msg_partition, batch_id, from_offset, until_offset FROM batch_offsets WHERE from_offset < until_offset
+), points AS (
+    SELECT DISTINCT msg_partition, unnest([from_offset, until_offset]) AS a FROM reads
+), pieces AS (
+    SELECT msg_partition, a, lead(a) OVER (PARTITION BY msg_partition ORDER BY a) AS b FROM points
+), counted AS (
+    SELECT p.msg_partition, a, b, count(r.batch_id) AS reads
+    FROM pieces p LEFT JOIN reads r ON r.msg_partition = p.msg_partition AND r.from_offset <= a AND r.until_offset >= b
+    WHERE b IS NOT NULL GROUP BY ALL
+), runs AS (
+    SELECT *, a - sum(b - a) OVER (PARTITION BY msg_partition, reads ORDER BY a) + b - a AS run FROM counted
+)
+SELECT msg_partition, min(a) AS from_offset, max(b) AS until_offset, reads
+FROM runs WHERE reads <> 1 GROUP BY msg_partition, reads, run"""
+
+DECAYED_BANDS = _with(_HISTORY) + """,
+placed AS (
+    SELECT rowkey, ticker, timeissued, p, row_number() OVER (PARTITION BY ticker ORDER BY timeissued ASC NULLS FIRST, rowkey) AS i
+    FROM hist WHERE ticker IS NOT NULL
+), earlier AS (
+    SELECT a.rowkey, a.ticker, a.timeissued, a.p AS price, b.p AS x, power(13.0 / 15, a.i - b.i - 1) AS w
+    FROM placed a LEFT JOIN placed b ON b.ticker = a.ticker AND b.i < a.i AND b.p IS NOT NULL WHERE a.p IS NOT NULL
+), means AS (
+    SELECT *, sum(w * x) OVER (PARTITION BY rowkey) / sum(w) OVER (PARTITION BY rowkey) AS m FROM earlier
+), stats AS (
+    SELECT rowkey, ticker, timeissued, price, count(x) AS n,
+           CASE WHEN min(x) = max(x) THEN min(x) ELSE any_value(m) END AS mean,
+           CASE WHEN count(x) < 2 THEN NULL WHEN min(x) = max(x) THEN 0
+                ELSE sqrt(sum(w * (x - m) * (x - m)) / (sum(w) - sum(w * w) / sum(w))) END AS sd
+    FROM means GROUP BY rowkey, ticker, timeissued, price
+)
+SELECT *, mean - 1.645 * sd AS lower, mean + 1.645 * sd AS upper FROM stats"""
+
 # The common table expressions of parsed records (``rec``) and valid ticks
 # (``ticks``), for statements of other facts about the feed.
 WITH_TICKS = _with(_RECORDS)

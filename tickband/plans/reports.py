@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickband.config import SIGNALS, table_path
 from tickband.operators import documents as D
 from tickband.operators import history as H
+from tickband.operators import levels as L
 from tickband.operators import monitoring as M
 from tickband.operators import ticks as T
 from tickband.operators import trades
@@ -135,3 +136,13 @@ def ticker_containment(spark: SparkSession, table_dir: str) -> DataFrame:
     pairs = D.containment(valid.select("ticker"))
     outer = valid.groupBy(F.col("ticker").alias("outer")).agg(F.count(F.lit(1)).alias("outer_ticks"))
     return pairs.join(outer, "outer").select("inner", "outer", "outer_ticks")
+
+
+def decayed_bands(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every history row with a band in which recent earlier prices weigh more."""
+    return L.decayed_bands(I.history_prices(spark, table_dir))
+
+
+def band_breaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """History rows at which a ticker's price level has shifted lastingly."""
+    return L.band_breaks(I.history_prices(spark, table_dir))
