@@ -227,3 +227,19 @@ def test_literal_documents_have_ids_of_their_own(spark, live):
     job.process(batch, 7)
     docs = spark.read.parquet(job.outputs()["documents"])
     assert docs.count() == docs.select("_id").distinct().count() == 4
+
+
+def test_another_checkpoint_cannot_replace_earlier_output(spark, live):
+    _ticks(spark, [(1, 0, "k1,VOD,2026-03-16T07:00:00,110")]).coalesce(1).write.mode("append").parquet(live["topic"])
+    before = spark.read.parquet(_run(spark, live)["signals"]).collect()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        _run(spark, live | {"checkpoint": live["checkpoint"] + "-new"})
+    assert spark.read.parquet(_run(spark, live)["signals"]).collect() == before
+
+
+def test_a_run_with_a_json_store_counts_its_documents(spark, sf001, tmp_path):
+    row = streams.signal_job_run(spark, sf001, root=str(tmp_path), sink_format="json", cap=700).first()
+    assert row["documents_saved"] == spark.read.json(str(tmp_path / "out" / "documents")).count() > 0
+    assert row["signals"] == S.high_value_ticks(spark, sf001).count()
+    batches = spark.read.parquet(str(tmp_path / "out" / "batches"))
+    assert batches.count() > 1 and batches.where("records > 700").count() == 0

@@ -9,6 +9,8 @@ and a folder that already exists is left untouched.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +88,30 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("errorifexists").format(fmt).save(path)
 
 
+def claim(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Tie an output folder to the one checkpoint whose stream writes to it; refuse any other.
+
+    Micro-batches are numbered by checkpoint, so a stream with a new one would replace the slices of the earlier run.
+    """
+    def stored(path: str) -> str | None:
+        try:
+            row = spark.read.text(path).first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return row[0] if row else None
+
+    paths = f"{checkpoint.rstrip('/')}/run_id", f"{root.rstrip('/')}/run_id"
+    own, owner = map(stored, paths)
+    if owner and owner != own:
+        raise ValueError(f"{root} holds the output of another checkpoint; choose a new folder or go on from that checkpoint")
+    own_id = own or uuid.uuid4().hex
+    for path, found in zip(paths, (own, owner)):  # a run that fails in between can go on
+        if not found:
+            spark.createDataFrame([(own_id,)], "id string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def document_id(partition: Column, offset: Column) -> Column:
     """A deterministic 24-hex document id for a topic record.
 
