@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickband.config import DEFAULTS, SIGNALS
+from tickband.operators.ordered import with_total_and_next
 
 PRICE_INFO_FIELDS = ["key", "ticker", "timeissued", "price", "currency"]
 
@@ -145,3 +146,27 @@ def document_ticker_summary(documents: DataFrame) -> DataFrame:
             F.max(op_ms).alias("last_op_ms"),
         )
     )
+
+
+def document_versions(stored: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Every version of each tick's document, with the operation times between which it was valid.
+
+    ``stored`` is the collection and ``replayed`` the documents of a replay. Documents of one tick key and one operation time are one version;
+    replayed ones come before stored ones, later records and greater ids before others. ``valid_from`` is null for a version without a readable
+    time, which was valid from the beginning, and ``valid_to`` for a key's newest version.
+    """
+    time = F.when(F.col("operation.op_time").rlike("^[+-]?[0-9]+$"), F.col("operation.op_time").try_cast("long"))
+    order = F.struct(F.col("msg_offset").isNotNull(), "msg_offset", "msg_partition", "_id")
+    documents = stored.unionByName(replayed, allowMissingColumns=True).where("priceInfo.key IS NOT NULL")
+    versions = documents.groupBy(F.col("priceInfo.key").alias("key"), time.alias("valid_from")).agg(
+        F.max_by(F.struct("priceInfo", "operation"), order).alias("shown")
+    )
+    following = with_total_and_next(versions, ["key", "valid_from"])
+    until = F.when(F.col("next.key") == F.col("key"), F.col("next.valid_from"))
+    return following.select("key", "valid_from", until.alias("valid_to"), "shown.priceInfo", "shown.operation")
+
+
+def documents_at(versions: DataFrame, time: int) -> DataFrame:
+    """The collection as it stood at an operation time: at most one document for each key."""
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") <= time)
+    return versions.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))

@@ -71,3 +71,26 @@ def history_daily_stats(history: DataFrame) -> DataFrame:
             F.max("p").alias("max_price"),
         )
     )
+
+
+def daily_price_summaries(history: DataFrame, size: int = 2000) -> DataFrame:
+    """Per ticker and issue day the number of usable prices and a quantile sketch of them.
+
+    ``history`` has ticker, timeissued and p (usable price or null). Sketches of several days can be merged. With ``size`` 2000
+    the rank of an answer is off by 0.2 % of all prices or less, and up to about as many prices are kept exactly.
+    """
+    rows = history.where("ticker IS NOT NULL AND timeissued IS NOT NULL AND p IS NOT NULL")
+    return rows.groupBy("ticker", F.substring("timeissued", 1, 10).alias("day")).agg(
+        F.count("p").alias("n"), F.kll_sketch_agg_double("p", size).alias("sketch")
+    )
+
+
+def quantiles_of_days(summaries: DataFrame, first_day: str, last_day: str, quantiles=(0.05, 0.5, 0.95)) -> DataFrame:
+    """Estimated price quantiles per ticker over all days from ``first_day`` to ``last_day``, from ``daily_price_summaries``."""
+    merged = (
+        summaries.where(F.col("day").between(first_day, last_day))
+        .groupBy("ticker")
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    )
+    answers = [F.struct(F.lit(float(q)).alias("q"), F.kll_sketch_get_quantile_double("sketch", F.lit(float(q))).alias("price")) for q in quantiles]
+    return merged.select("ticker", "n", F.inline(F.array(*answers))).select("ticker", "q", "n", "price")

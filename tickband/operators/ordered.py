@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,11 +31,12 @@ def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
     return saved(dealt.withColumn("_block", F.spark_partition_id()))
 
 
-def with_total_and_next(rows: DataFrame, order: list[str], amount: str) -> DataFrame:
-    """Each row with ``total``, the sum of ``amount`` up to it, and ``next``, the struct of ``order`` of the row after it.
+def with_total_and_next(rows: DataFrame, order: list[str], amount: Column | None = None) -> DataFrame:
+    """Each row with ``total``, the sum of ``amount`` (default: 1 a row) up to it, and ``next``, the row after it.
 
-    ``order`` must be unique. The last row's ``next`` is null.
+    ``order`` must be unique; ``next`` is a struct of its columns, null for the last row.
     """
+    amount = F.lit(1) if amount is None else amount
     blocks, key = in_blocks(rows, *order), F.struct(*order)
     along = Window.orderBy("_block")
     edges = blocks.groupBy("_block").agg(F.sum(amount).alias("own"), F.min(key).alias("first"))

@@ -532,6 +532,12 @@ placed AS (
 )
 SELECT *, mean - 1.645 * sd AS lower, mean + 1.645 * sd AS upper FROM stats"""
 
+MISTYPED_TICKERS = _with(_RECORDS, _HISTORY) + """,
+known AS (SELECT ticker AS known_ticker, count(*) AS history_rows FROM hist WHERE ticker IS NOT NULL GROUP BY ticker),
+flow AS (SELECT ticker, count(*) AS ticks FROM ticks GROUP BY ticker)
+SELECT ticker, known_ticker, ticks, history_rows FROM flow, known
+WHERE ticker NOT IN (SELECT known_ticker FROM known) AND levenshtein(ticker, known_ticker) = 1"""
+
 # The common table expressions of parsed records (``rec``) and valid ticks
 # (``ticks``), for statements of other facts about the feed.
 WITH_TICKS = _with(_RECORDS)

@@ -9,6 +9,7 @@ from tickband.config import SIGNALS, table_path
 from tickband.operators import documents as D
 from tickband.operators import history as H
 from tickband.operators import levels as L
+from tickband.operators.tickers import mistyped_tickers as mistyped
 from tickband.operators import monitoring as M
 from tickband.operators import ticks as T
 from tickband.operators import trades
@@ -146,3 +147,8 @@ def decayed_bands(spark: SparkSession, table_dir: str) -> DataFrame:
 def band_breaks(spark: SparkSession, table_dir: str) -> DataFrame:
     """History rows at which a ticker's price level has shifted lastingly."""
     return L.band_breaks(I.history_prices(spark, table_dir))
+
+
+def mistyped_tickers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tickers of the tick flow without history that are one character away from a known ticker."""
+    return mistyped(I.valid(spark, table_dir), I.history(spark, table_dir))

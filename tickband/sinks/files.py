@@ -83,6 +83,17 @@ def read_slices(spark: SparkSession, root: str, schema_of: DataFrame | None = No
         return spark.createDataFrame([], schema_of.schema)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole table to a new folder; an existing folder is never replaced."""
     df.write.mode("errorifexists").format(fmt).save(path)
