@@ -538,6 +538,21 @@ flow AS (SELECT ticker, count(*) AS ticks FROM ticks GROUP BY ticker)
 SELECT ticker, known_ticker, ticks, history_rows FROM flow, known
 WHERE ticker NOT IN (SELECT known_ticker FROM known) AND levenshtein(ticker, known_ticker) = 1"""
 
+TICK_BURSTS = _with(_RECORDS) + """,
+kept AS (
+    SELECT ticker, price, msg_ts,
+           CASE WHEN regexp_full_match(timeissued, '\\d{4}-\\d{2}-\\d{2}(T\\d{2}:\\d{2}:\\d{2}| \\d{2}:\\d{2}:\\d{2}\\.\\d{3})')
+                THEN TRY_CAST(replace(timeissued, 'T', ' ') AS TIMESTAMP) END AS t
+    FROM ticks QUALIFY row_number() OVER (PARTITION BY key ORDER BY msg_ts, msg_partition, msg_offset) = 1
+), timely AS (
+    SELECT *, coalesce(t > lag(t) OVER w + INTERVAL 10 SECOND, true) AS first
+    FROM kept WHERE t IS NOT NULL AND epoch_us(msg_ts) - epoch_us(t) <= 60000000 WINDOW w AS (PARTITION BY ticker ORDER BY t)
+), runs AS (
+    SELECT *, sum(CAST(first AS INT)) OVER (PARTITION BY ticker ORDER BY t, first DESC ROWS UNBOUNDED PRECEDING) AS run FROM timely
+)
+SELECT ticker, min(t) AS start_ts, max(t) AS end_ts, count(*) AS ticks, min(price) AS low, max(price) AS high
+FROM runs GROUP BY ticker, run HAVING count(*) > 1"""
+
 # The common table expressions of parsed records (``rec``) and valid ticks
 # (``ticks``), for statements of other facts about the feed.
 WITH_TICKS = _with(_RECORDS)
