@@ -143,6 +143,17 @@ def test_repeats_within_a_document_and_lines_repeated_alone(spark):
     assert found == {0: "x\nx", 1: "a\nb\n\nc\nd", 2: texts[2], 3: texts[3], 4: "a\n"}
 
 
+def test_short_repeats_stay_and_a_result_can_be_cleaned_again(spark):
+    passage = "\n".join(sentence(k, 12) for k in range(3))
+    body = lambda name: f"void {name}() {{\n  if (x) {{\n    {name}();\n  }}\n}}"
+    rows = [(1, f"{body('one')}\nFirst\n{passage}"), (2, f"{body('two')}\nSecond\n{passage}\nend")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = line_chunks.remove_repeated_chunks(docs, least_words=20)
+    assert {r.doc_id: r.text for r in once.collect()} == {1: rows[0][1], 2: body("two") + "\nSecond\nend"}
+    again = line_chunks.remove_repeated_chunks(once, least_words=20)
+    assert again.columns == once.columns and {r.doc_id: r.removed_lines for r in again.collect()} == {1: 0, 2: 0}
+
+
 def test_edit_fingerprints(docs):
     rows = sorted((r.doc_id, r.text or "") for r in docs.select("doc_id", "text").collect())
     found = {r.doc_id: r for r in order_minhash.compare_with_edits(docs).collect()}

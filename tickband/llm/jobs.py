@@ -47,9 +47,12 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     return packing.pack(table(spark, table_dir, "documents"), tokenizer_path(), capacity=2048)
 
 
+LEAST_PASSAGE = 20  # words; shorter repeats, such as the closing lines of two functions, are no copied passage
+
+
 def documents_without_repeated_chunks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Documents without passages of several lines that occur before."""
-    return line_chunks.remove_repeated_chunks(table(spark, table_dir, "documents"))
+    return line_chunks.remove_repeated_chunks(table(spark, table_dir, "documents"), LEAST_PASSAGE)
 
 
 def edit_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def line_pairs(text: str) -> list[tuple[int, int, int]]:
     return [(a, b + 1, xxhash.xxh64_intdigest("\n".join(lines[a : b + 1])) - (1 << 63)) for a, b in zip(full, full[1:])]
 
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Remove every passage of two or more lines that occurs before, in this or another document.
+def remove_repeated_chunks(docs: DataFrame, least_words: int = 1) -> DataFrame:
+    """Remove every passage of two or more lines and ``least_words`` words that occurs before, in this or another document.
 
     ``docs`` has ``doc_id`` and ``text``. A hash rolls over every two lines. A chunk reaches as far as
     these pairs follow each other in an earlier place too, so its ends do not depend on the lines
@@ -33,7 +33,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     every line stays, and so does a line that is repeated alone, without its neighbours.
 
     Returns all columns with the new ``text`` (and ``n_chars``, if there is one) and the column
-    ``removed_lines``. Documents may end up empty but are not dropped. Null texts stay null; rows that
+    ``removed_lines``, which replaces one of that name. Documents may end up empty but are not dropped. Null texts stay null; rows that
     repeat a doc_id count as one document. An empty table gives an empty table.
     """
 
@@ -64,13 +64,21 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         .select("doc_id", "a", "z", "first_doc", F.expr("a + shift AS first_a"), F.expr("z + shift AS first_z"))
     )
     place = ["first_doc", "first_a", "first_z"]
-    lines = "array_join(slice(split(text, '\\n', -1), first_a + 1, first_z - first_a), '\\n')"
-    kept = (
-        chunks.select(*place)
-        .distinct()
-        .join(texts.where("text IS NOT NULL").withColumnRenamed("doc_id", "first_doc"), "first_doc")
-        .select(*place, F.expr(lines).alias("original"))
-    )
+
+    def quoted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in small(batches):
+            rows = []
+            for doc, text, places in zip(*(b.column(c).to_pylist() for c in ("first_doc", "text", "places"))):
+                lines = text.split("\n")
+                parts = ((p["first_a"], p["first_z"], "\n".join(lines[p["first_a"] : p["first_z"]])) for p in places)
+                rows += [(doc, *part) for part in parts if len(part[-1].split()) >= least_words]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string()]
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)]
+            yield pa.RecordBatch.from_arrays(columns, [*place, "original"])
+
+    places = chunks.groupBy("first_doc").agg(F.collect_set(F.struct("first_a", "first_z")).alias("places"))
+    originals = places.join(texts.where("text IS NOT NULL").withColumnRenamed("doc_id", "first_doc"), "first_doc")
+    kept = originals.mapInArrow(quoted, "first_doc long, first_a int, first_z int, original string").distinct()
     repeats = chunks.join(kept, place).groupBy("doc_id").agg(F.collect_set(F.struct("a", "z", "original")).alias("_repeats"))
 
     def cut(text: str | None, repeats) -> tuple[str | None, int]:
@@ -94,7 +102,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row")
     schema = marked.select(row, "text").schema.add("removed_lines", IntegerType())
     out = marked.select(row, "text", "_repeats").mapInArrow(cleaned, schema)
-    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
     out = out.select(*columns, "removed_lines")
     if "n_chars" in docs.columns:
         size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
