@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickband.config import work_dir
 from tickband.llm import language_id, line_chunks, mixing, packing, simhash
 from tickband.llm.common import table
-from tickband.llm.jobs import tokenizer_path
+from tickband.llm.jobs import LEAST_PASSAGE, tokenizer_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_repeated_chunks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of several lines that occur before."""
-    return line_chunks.remove_repeated_chunks(docs).select(*docs.columns)
+    return line_chunks.remove_repeated_chunks(docs, LEAST_PASSAGE).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
