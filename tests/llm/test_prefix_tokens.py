@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickband.llm import prefix_tokens
@@ -48,14 +47,9 @@ def test_answers_from_stored_counts(spark, path, tokenizers):
     rows = [(i, t, 7) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, steps int").repartition(3)
     counts = prefix_tokens.prefix_counts(docs, path)
-    answers = counts.select(
-        "*",
-        prefix_tokens.longest_within(F.col("steps"), 20).alias("fit"),
-        prefix_tokens.tokens_of_first(F.col("steps"), F.lit(50)).alias("first"),
-    )
-    for row in answers.collect():
+    for row in prefix_tokens.tokens_of_first(prefix_tokens.longest_within(counts, 20), 50).collect():
         text = texts[row.doc_id] or ""
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), count(whole, text))
-        assert row.first == count(whole, text[:50])
-        assert row.fit == max(k for k in range(len(text) + 1) if k < 300 and count(whole, text[:k]) <= 20)
+        assert row.first_tokens == count(whole, text[:50])
+        assert row.fitting_chars == max(k for k in range(len(text) + 1) if k < 300 and count(whole, text[:k]) <= 20)
     assert prefix_tokens.prefix_counts(docs.limit(0), path).collect() == []

@@ -151,10 +151,5 @@ def phrase_collocations(spark: SparkSession, table_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Tokens of every document, whether they exceed a budget of 512, and how many characters stay within it."""
     counts = prefix_tokens.prefix_counts(table(spark, table_dir, "documents"), tokenizer_path(name="byte_bpe_50k.json"))
-    return counts.select(
-        "doc_id",
-        "n_bytes",
-        "n_tokens",
-        (F.col("n_tokens") > 512).alias("over_limit"),
-        prefix_tokens.longest_within(F.col("steps"), 512).alias("fitting_chars"),
-    )
+    over = (F.col("n_tokens") > 512).alias("over_limit")
+    return prefix_tokens.longest_within(counts, 512).select("doc_id", "n_bytes", "n_tokens", over, "fitting_chars")

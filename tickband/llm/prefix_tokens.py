@@ -10,10 +10,10 @@ from itertools import accumulate
 from operator import sub
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickband.llm.common import small
 
@@ -160,22 +160,24 @@ def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long, steps binary")
 
 
-def tokens_of_first(steps: Column, n_chars: Column) -> Column:
-    """Exact token count of the first ``n_chars`` characters (of all, if there are fewer)."""
+def longest_within(counts: DataFrame, budget: int) -> DataFrame:
+    """Adds ``fitting_chars`` to ``prefix_counts``: the most characters from a text's start that make ``budget`` tokens or fewer."""
 
-    @F.pandas_udf("long")
-    def count(steps: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series([int(np.frombuffer(s, "<i2")[: max(0, k)].sum(dtype=np.int64)) for s, k in zip(steps, n)], dtype="int64")
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            fits = (np.flatnonzero(np.frombuffer(s, "<i2").cumsum(dtype=np.int64) <= budget) for s in b.column("steps").to_pylist())
+            found = pa.array([int(f[-1]) + 1 if len(f) else 0 for f in fits], pa.int64())
+            yield pa.RecordBatch.from_arrays([*b.columns, found], [*b.schema.names, "fitting_chars"])
 
-    return count(steps, n_chars)
+    return counts.mapInArrow(longest, StructType([*counts.schema, StructField("fitting_chars", LongType())]))
 
 
-def longest_within(steps: Column, budget: int) -> Column:
-    """The most characters from a text's start that make ``budget`` tokens or fewer."""
+def tokens_of_first(counts: DataFrame, n_chars: int) -> DataFrame:
+    """Adds ``first_tokens`` to ``prefix_counts``: the exact token count of the first ``n_chars`` characters (of all, if there are fewer)."""
 
-    @F.pandas_udf("long")
-    def longest(steps: pd.Series) -> pd.Series:
-        fits = (np.flatnonzero(np.frombuffer(s, "<i2").cumsum(dtype=np.int64) <= budget) for s in steps)
-        return pd.Series([int(f[-1]) + 1 if len(f) else 0 for f in fits], dtype="int64")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sums = [int(np.frombuffer(s, "<i2")[:n_chars].sum(dtype=np.int64)) for s in b.column("steps").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(sums, pa.int64())], [*b.schema.names, "first_tokens"])
 
-    return longest(steps)
+    return counts.mapInArrow(count, StructType([*counts.schema, StructField("first_tokens", LongType())]))
