@@ -76,6 +76,20 @@ def delivery_audit(signals: DataFrame, offsets: DataFrame, writes: DataFrame) ->
     )
 
 
+def undelivered(documents: DataFrame, offsets: DataFrame, writes: DataFrame) -> DataFrame:
+    """Documents of records that the live job never read or whose write was never acknowledged.
+
+    ``documents`` are those of a replay, one for each record. Adds ``reason``: ``missed`` if no batch read the record,
+    ``unacknowledged`` if none of its batches has an acknowledged write.
+    """
+    record = ["msg_partition", "msg_offset"]
+    saved = writes.where("ack_ts IS NOT NULL").select("batch_id", F.lit(1).alias("saved")).distinct()
+    read = batch_records(documents.select(*record), offsets).join(saved, "batch_id", "left")
+    found = documents.join(read.groupBy(*record).agg(F.count("saved").alias("acks")), record, "left")
+    reason = F.when(F.col("acks").isNull(), "missed").otherwise("unacknowledged")
+    return found.where("acks IS NULL OR acks = 0").withColumn("reason", reason).drop("acks")
+
+
 def reconcile(documents: DataFrame, history: DataFrame) -> DataFrame:
     """Compare every stored document with the history row whose row key is its tick key.
 

@@ -556,3 +556,46 @@ FROM runs GROUP BY ticker, run HAVING count(*) > 1"""
 # The common table expressions of parsed records (``rec``) and valid ticks
 # (``ticks``), for statements of other facts about the feed.
 WITH_TICKS = _with(_RECORDS)
+
+LOST_TICK_RECOVERY = _with(_RECORDS, _HISTORY, _SCORED, _BATCH_DOCS, _READ) + f""",
+seen AS (
+    SELECT r.msg_partition, r.msg_offset, count(w.ack_ts) AS acks
+    FROM reads r LEFT JOIN sink_writes w ON w.batch_id = r.batch_id GROUP BY ALL
+)
+SELECT s.msg_partition, s.msg_offset, CASE WHEN n.acks IS NULL THEN 'missed' ELSE 'unacknowledged' END AS reason,
+       {_DOCUMENT.format(p='s.')}
+FROM scored s JOIN exact_docs e USING (msg_partition, msg_offset) LEFT JOIN seen n USING (msg_partition, msg_offset)
+WHERE coalesce(n.acks, 0) = 0"""
+
+RATE_CAP_SWEEP = """
+WITH arrived AS (
+    SELECT b, count(*) AS records
+    FROM (SELECT DISTINCT msg_partition, msg_offset, floor(epoch_us(msg_ts) / 2000000)::BIGINT AS b FROM tick_messages) GROUP BY b
+), intervals AS (
+    SELECT i.b, coalesce(a.records, 0) AS records
+    FROM (SELECT unnest(range(min(b), max(b) + 1)) AS b FROM arrived) i LEFT JOIN arrived a USING (b)
+), caps AS (
+    SELECT percent, CAST((percent * sum(records) + 100 * count(*) - 1) // (100 * count(*)) AS BIGINT) AS cap
+    FROM intervals, (SELECT unnest([100, 125, 150, 200, 300, 500]) AS percent) GROUP BY percent
+), surplus AS (
+    SELECT percent, cap, b, sum(records - cap) OVER (PARTITION BY percent ORDER BY b) AS s FROM intervals, caps
+), waiting AS (
+    SELECT percent, cap, s - least(0, min(s) OVER (PARTITION BY percent ORDER BY b)) AS w FROM surplus
+)
+SELECT percent, cap, max(w)::BIGINT AS max_backlog, count_if(w > 0)::BIGINT AS late_intervals,
+       (2 * max((w + cap - 1) // cap))::BIGINT AS max_delay_seconds
+FROM waiting GROUP BY percent, cap"""
+
+CO_MOVING_TICKERS = _with(_HISTORY) + """,
+closes AS (
+    SELECT ticker, substr(timeissued, 1, 10) AS day, arg_max(p, (timeissued, rowkey)) AS close
+    FROM hist WHERE ticker IS NOT NULL AND timeissued IS NOT NULL AND p IS NOT NULL GROUP BY ALL
+), changes AS (
+    SELECT ticker, day, close - lag(close) OVER (PARTITION BY ticker ORDER BY day) AS change FROM closes
+), pairs AS (
+    SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS days,
+           CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+    FROM changes a JOIN changes b ON a.day = b.day AND a.ticker < b.ticker
+    WHERE a.change IS NOT NULL AND b.change IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM pairs WHERE days >= 14 AND correlation >= 0.7"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickband.config import SIGNALS, table_path
+from tickband.operators import backlog
+from tickband.operators import co_moving
 from tickband.operators import documents as D
 from tickband.operators import history as H
 from tickband.operators import levels as L
@@ -152,3 +154,14 @@ def band_breaks(spark: SparkSession, table_dir: str) -> DataFrame:
 def mistyped_tickers(spark: SparkSession, table_dir: str) -> DataFrame:
     """Tickers of the tick flow without history that are one character away from a known ticker."""
     return mistyped(I.valid(spark, table_dir), I.history(spark, table_dir))
+
+
+def co_moving_tickers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs of tickers whose prices move together from day to day."""
+    return co_moving.co_moving_tickers(co_moving.daily_changes(I.history_prices(spark, table_dir)))
+
+
+def rate_cap_sweep(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For several caps on records per micro-batch, how far the live job would fall behind the topic."""
+    records = T.distinct_records(I.messages(spark, table_dir).select("msg_partition", "msg_offset", "msg_ts"))
+    return backlog.rate_cap_sweep(T.with_batch(records))
