@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -171,6 +172,17 @@ def test_archives_survive_conversion(spark, tmp_path, version):
     assert read["http://a/b c"].headers["WARC-Payload-Digest"] == "sha256:" + hashlib.sha256(long).hexdigest()
     assert read["http://a/1"].headers["WARC-Date"] == "2001-02-03T04:05:06Z"
     assert arc.arc_records(archives.where("path = 'two'")).count() >= 5
+    for file in (tmp_path / "warc").glob("part-*"):
+        left = file.read_bytes()
+        while left:  # one record in each gzip member
+            member = zlib.decompressobj(31)
+            text, left = member.decompress(left), member.unused_data
+            assert member.eof and text.startswith(b"WARC/1.1\r\n") and text.endswith(b"\r\n\r\n")
+
+
+@pytest.mark.parametrize("size", [0, 5, (16 << 20) - 1, 16 << 20, 17 << 20])
+def test_a_zipped_record_ends_in_a_zero_byte(size):
+    assert arc.zipped(b"x" * size)[-1] == 0 and gzip.decompress(arc.zipped(b"x" * size)) == b"x" * size
 
 
 def test_damaged_payloads_show(spark):

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickband.llm.common import saved
 
@@ -20,8 +22,10 @@ FIELDS = {
     b"2": ("ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
 LEAST_REVISIT = 100  # shorter payloads are stored again rather than referred to
-RECORDS_PER_FILE = 2_000
 RECORD_END = "\r\n\r\n"
+PIECE_BYTES = 8 << 20  # compressed records written at once, about
+PIECES_PER_FILE = 8
+BATCH_BYTES = 16 << 20  # payloads read at once, about
 
 ARC_RECORD = (
     "archive string, offset long, url string, ip string, date string, mime string, declared long,"
@@ -38,6 +42,25 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
     return (block, b"") if end is None else (block[: end.end()], block[end.end() :])
 
 
+def _opened(content: bytes) -> io.BufferedIOBase:
+    """A file's content, unzipped bit by bit if it is gzipped."""
+    data = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=data) if content[:2] == b"\x1f\x8b" else data
+
+
+def _in_batches(rows: Iterator[tuple], payload: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of limited size; ``payload`` is the place of their largest value."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row[payload])
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*part), schema)], schema=schema)
+            part, size = [], 0
+    if part:
+        yield pa.RecordBatch.from_arrays([pa.array(c, k.type) for c, k in zip(zip(*part), schema)], schema=schema)
+
+
 def read_records(content: bytes) -> Iterator[dict]:
     """Records of one ARC file, plain or gzipped, by their header lines and declared lengths.
 
@@ -45,7 +68,7 @@ def read_records(content: bytes) -> Iterator[dict]:
     without one, version 1 is assumed. Lines that are no header are skipped. A record cut off by the
     end of the file keeps what is there.
     """
-    data = io.BytesIO(gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content)
+    data = _opened(content)
     version = b"1"
     while line := data.readline():
         at = data.tell() - len(line)
@@ -68,19 +91,19 @@ def arc_records(archives: DataFrame) -> DataFrame:
     is the body of an HTTP response, or the whole block of another record. A null or empty file has
     no records.
     """
-    names = [f.split()[0] for f in ARC_RECORD.split(", ")]
+    schema = to_arrow_schema(StructType.fromDDL(ARC_RECORD))
+
+    def rows(b: pa.RecordBatch) -> Iterator[tuple]:
+        for path, content in zip(b.column("path").to_pylist(), b.column("content")):
+            for r in read_records(content.as_py() or b""):
+                http, payload = _split_http(r["block"])
+                digest = hashlib.sha256(payload).hexdigest()
+                known = path, r["at"], r["url"], r["ip"], r["date"], r["mime"], int(r["length"])
+                yield *known, http.decode("latin-1"), payload, len(payload), digest
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for path, content in zip(b.column("path").to_pylist(), b.column("content")):
-                rows = []
-                for r in read_records(content.as_py() or b""):
-                    http, payload = _split_http(r["block"])
-                    digest = hashlib.sha256(payload).hexdigest()
-                    head = http.decode("latin-1")
-                    rows.append((path, r["at"], r["url"], r["ip"], r["date"], r["mime"], int(r["length"]), head, payload, len(payload), digest))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+            yield from _in_batches(rows(b), 8, schema)
 
     return archives.select("path", "content").mapInArrow(run, ARC_RECORD)
 
@@ -122,11 +145,37 @@ def convert(records: DataFrame, first_by: str = "offset") -> DataFrame:
     )
 
 
+def zipped(record: bytes) -> bytes:
+    """A record as a gzip member of its own, ending in a zero byte.
+
+    A member ends in the high byte of its length, which is zero below 16 MiB. After a longer one comes an empty member.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed records end to end, in pieces of limited size, without the last zero byte."""
+    members, size = [], 0
+    for b in batches:
+        for record in b.column("record"):
+            members.append(zipped(record.as_py()))
+            size += len(members[-1])
+            if size >= PIECE_BYTES:
+                yield pa.RecordBatch.from_pydict({"piece": [b"".join(members)[:-1]]})
+                members, size = [], 0
+    if members:
+        yield pa.RecordBatch.from_pydict({"piece": [b"".join(members)[:-1]]})
+
+
 def write_warc(records: DataFrame, folder: str, extra: dict[str, Column] | None = None) -> None:
     """Write converted records to gzipped WARC files in a new folder.
 
     A revisit keeps its HTTP head but not its payload. ``extra`` adds header fields by name; null
-    values leave a field out.
+    values leave a field out. Each record is a gzip member of its own, so readers can begin at any of them. A file
+    has about 64 MiB at most, unless a single record is larger.
+
+    Spark's text writer stores the bytes; the zero byte in which every piece ends is its line separator.
     """
     revisit = F.col("warc_type") == "revisit"
     http = F.col("http") != ""
@@ -145,29 +194,32 @@ def write_warc(records: DataFrame, folder: str, extra: dict[str, Column] | None
         "Content-Length": F.octet_length(F.encode("http", "ISO-8859-1")) + F.octet_length(body),
     }
     lines = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{k}: "), v.cast("string")) for k, v in fields.items()])
-    record = F.concat(F.encode(F.concat(lines, F.lit(RECORD_END)), "UTF-8"), F.encode("http", "ISO-8859-1"), body)
-    out = records.select(record.cast("string").alias("value")).write
-    out.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
+    record = F.concat(F.encode(F.concat(lines, F.lit(RECORD_END)), "UTF-8"), F.encode("http", "ISO-8859-1"), body, F.encode(F.lit(RECORD_END), "UTF-8"))
+    pieces = records.select(record.alias("record")).mapInArrow(_pieces, "piece binary")
+    out = pieces.select(F.col("piece").cast("string").alias("value")).write
+    out.option("lineSep", "\0").option("maxRecordsPerFile", PIECES_PER_FILE).text(folder)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the WARC files in a folder: ``headers``, ``http`` (the HTTP head) and ``payload``."""
 
+    schema = to_arrow_schema(StructType.fromDDL(WARC_RECORD))
+
+    def rows(content: bytes) -> Iterator[tuple]:
+        data = _opened(content)
+        while line := data.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            headers = {}
+            while line := data.readline().strip():
+                name, _, value = line.decode().partition(": ")
+                headers[name] = value
+            http, payload = _split_http(data.read(int(headers["Content-Length"])))
+            yield list(headers.items()), http.decode("latin-1"), payload
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for content in b.column("content"):
-                data, rows = io.BytesIO(gzip.decompress(content.as_py())), []
-                while line := data.readline():
-                    if not line.startswith(b"WARC/"):
-                        continue
-                    headers = {}
-                    while (line := data.readline().strip()):
-                        name, _, value = line.decode().partition(": ")
-                        headers[name] = value
-                    http, payload = _split_http(data.read(int(headers["Content-Length"])))
-                    rows.append((list(headers.items()), http.decode("latin-1"), payload))
-                if rows:
-                    kinds = [pa.map_(pa.string(), pa.string()), pa.string(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["headers", "http", "payload"])
+                yield from _in_batches(rows(content.as_py()), 2, schema)
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(run, WARC_RECORD)
