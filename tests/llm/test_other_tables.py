@@ -215,3 +215,27 @@ def test_near_vectors(spark, monkeypatch, hot):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.near_duplicate_vectors(table).collect()}
     assert found == {i: (n, g, g == i) for i, (n, g) in enumerate(zip(links, groups))}
     assert near_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_close_vectors_have_close_sketches():
+    pick = np.random.default_rng(6)
+    a = pick.standard_normal((20_000, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    aside = pick.standard_normal(a.shape)
+    aside -= (aside * a).sum(1, keepdims=True) * a
+    b = 0.95 * a + (1 - 0.95**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    apart = np.bitwise_count(near_vectors.sketches(a, 11) ^ near_vectors.sketches(b, 11)).sum(1)
+    assert (apart <= near_vectors.sketch_radius(0.95)).mean() > 0.9999
+    others = np.bitwise_count(near_vectors.sketches(a, 11) ^ near_vectors.sketches(aside, 11)).sum(1)
+    assert (others <= near_vectors.sketch_radius(0.95)).mean() < 0.001
+
+
+def test_partners_in_a_bucket_match_a_loop(monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 7)
+    pick = np.random.default_rng(7)
+    sketch = pick.integers(0, 256, (60, 16), dtype=np.uint8)
+    sketch[30:45] = sketch[:15] ^ pick.choice([0, 1, 2], (15, 16)).astype(np.uint8)
+    for own in (np.zeros(60, dtype=int), np.arange(60) // 20 % 2):
+        expected = [any(i != j and (own.max() == 0 or own[i] != own[j]) and np.bitwise_count(sketch[i] ^ sketch[j]).sum() <= 10
+                        for j in range(60)) for i in range(60)]
+        assert near_vectors.has_partner(sketch, own, 10).tolist() == expected and 0 < sum(expected) < 60
