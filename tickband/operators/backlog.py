@@ -36,7 +36,7 @@ def _report(backlog: Backlog, row: tuple[int, int, int, int]) -> tuple:
     interval, _, cap, percent = row
     late = 0 if backlog.first is None else min(interval - backlog.last, -(-backlog.waiting // cap))
     backlog.add(*row)
-    return percent, interval, late, backlog.waiting
+    return percent, cap, interval, late, backlog.waiting
 
 
 def rate_cap_sweep(records: DataFrame, percents: tuple[int, ...] = (100, 125, 150, 200, 300, 500),
@@ -52,17 +52,15 @@ def rate_cap_sweep(records: DataFrame, percents: tuple[int, ...] = (100, 125, 15
     of them, and the record that waits longest is then the last in line.
     """
     counts = saved(records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records")))
-    whole = counts.agg(F.sum("records").alias("all"), (F.max("batch_id") - F.min("batch_id") + 1).alias("intervals")).where("all > 0")
-    caps = whole.select("all", "intervals", F.explode(F.array(*map(F.lit, percents))).alias("percent")).selectExpr(
-        "percent", "(percent * all + 100 * intervals - 1) div (100 * intervals) AS cap")
-    rows = counts.join(F.broadcast(caps))  # one row for each percent
-    steps = scan(rows, "percent", ["batch_id"], Backlog, ["batch_id", "records", "cap", "percent"], _report,
-                 "percent int, batch_id long, late long, waiting long")
-    return caps.join(
-        steps.groupBy("percent").agg(
-            F.max("waiting").alias("max_backlog"), F.sum("late").alias("late"), F.max_by("waiting", "batch_id").alias("left")
-        ), "percent"
-    ).select(
+    whole = counts.agg(F.struct(F.sum("records").alias("all"), (F.max("batch_id") - F.min("batch_id") + 1).alias("intervals"))).scalar()
+    swept = counts.withColumn("whole", whole).withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+    cap = F.expr("(percent * whole.all + 100 * whole.intervals - 1) div (100 * whole.intervals)")
+    steps = scan(swept.withColumn("cap", cap), "percent", ["batch_id"], Backlog, ["batch_id", "records", "cap", "percent"], _report,
+                 "percent int, cap long, batch_id long, late long, waiting long")
+    found = steps.groupBy("percent", "cap").agg(
+        F.max("waiting").alias("max_backlog"), F.sum("late").alias("late"), F.max_by("waiting", "batch_id").alias("left")
+    )
+    return found.select(
         "percent", "cap", "max_backlog", (F.col("late") + (F.col("left") > 0).cast("long")).alias("late_intervals"),
         F.expr(f"{trigger_seconds} * ((max_backlog + cap - 1) div cap)").cast("long").alias("max_delay_seconds"),
     )
