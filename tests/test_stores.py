@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_frames_match
 from tickband.config import ensure_checkpoint_dir, work_dir
 from tickband.plans import stores
-from tickband.sinks.files import write_table
+from tickband.sinks.files import read_slices, replace_batch_slices, write_table
 from tickband.sources.tables import DOCUMENT_SCHEMA, TICK_MESSAGE_SCHEMA
 
 
@@ -97,3 +97,21 @@ def test_document_sink_adds_the_replayed_documents(spark, sf001):
     added = got.join(stored.select("_id"), "_id", "left_anti")
     assert added.select("_id").distinct().count() == added.count() == expected.count()
     assert added.select("priceInfo", "operation").exceptAll(expected).count() == 0
+
+
+def test_alerts_of_many_batches_share_few_folders(spark, sf001, tmp_path):
+    alerts = stores.alert_sink(spark, sf001, str(tmp_path / "alerts"))
+    folders = [d for d in os.listdir(tmp_path / "alerts") if "=" in d]
+    hours = {r["batch_id"] // 1800 for r in alerts.select("batch_id").distinct().collect()}
+    assert len(folders) == len(hours) < alerts.select("batch_id").distinct().count()
+
+
+def test_replacing_some_batches_keeps_the_others_of_their_hour(spark, tmp_path):
+    root = str(tmp_path / "slices")
+    batches = lambda *rows: spark.createDataFrame(list(rows), "batch_id long, text string")
+    replace_batch_slices(batches((1, "a"), (2, "b"), (3, "c"), (5000, "d")), root)
+    replace_batch_slices(batches((2, "new")), root, 2, 4)
+    found = lambda: sorted(map(tuple, read_slices(spark, root, batches()).collect()))
+    assert found() == [(1, "a"), (2, "new"), (5000, "d")]
+    replace_batch_slices(batches(), root, 4000, 6000)
+    assert found() == [(1, "a"), (2, "new")]
