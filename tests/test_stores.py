@@ -115,3 +115,9 @@ def test_replacing_some_batches_keeps_the_others_of_their_hour(spark, tmp_path):
     assert found() == [(1, "a"), (2, "new"), (5000, "d")]
     replace_batch_slices(batches(), root, 4000, 6000)
     assert found() == [(1, "a"), (2, "new")]
+
+
+def test_replayed_documents_of_an_hour_share_a_folder(spark, tables, tmp_path):
+    stores.document_sink(spark, tables, str(tmp_path / "documents"))
+    (folder,) = [d for d in os.listdir(tmp_path / "documents") if "=" in d]
+    assert folder.startswith("span=")
