@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -136,6 +137,14 @@ def test_short_passages_go_in_any_surroundings(spark):
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_the_speaking_copy_of_a_repeat_does_not_depend_on_the_order_of_rows():
+    names = [repeats._packed(np.array(n, dtype=np.uint64)) for n in ([3, 5, 9], [5, 7], [5, 9])]
+    rows = pd.DataFrame({"part": 0, "block": [0, 1, 2], "round": 2, "names": names})
+    answers = [repeats._compared(rows.iloc[list(order)]).set_index("block")["repeated"].to_dict() for order in ((0, 1, 2), (2, 0, 1), (1, 2, 0))]
+    assert set(answers[0]) == {0, 1, 2}
+    assert answers[0] == answers[1] == answers[2]
+
+
 def test_repeats_within_a_document_and_lines_repeated_alone(spark):
     texts = ["x\nx\nx\nx\nx", "a\nb\n\nc\nd\na\nb\n\nc", "b\n\n\nd\n\n\n", "c\n\nb\n\n\ne", "a\n\nb\n\nc"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -139,6 +139,24 @@ def _search(texts: _Texts, answers: pd.DataFrame, nth: int, span: int, parts: in
     return texts.marked(starts, starts + span)
 
 
+def _compared(group: pd.DataFrame) -> pd.DataFrame:
+    """For each block's names, which of them other blocks sent too, and for which this block speaks.
+
+    The lowest block speaks. Answers are worked out anew for each later round, and a shuffle may
+    bring the rows in another order every time, which must not change the speaker.
+    """
+    group = group.sort_values("block", ignore_index=True)
+    sent = [_unpacked(n) for n in group["names"]]
+    names = np.concatenate(sent)
+    _, first, index, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    again, chosen = count[index] > 1, np.zeros(len(names), dtype=bool)
+    chosen[first] = True
+    cuts = np.cumsum([len(n) for n in sent])[:-1]
+    bits = [np.packbits([a, c], axis=1).tobytes() for a, c in zip(np.split(again, cuts), np.split(chosen, cuts))]
+    found = [bool(a.any()) for a in np.split(again, cuts)]
+    return group.assign(repeated=bits).loc[found, ["part", "block", "round", "repeated"]]
+
+
 def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
     """Remove each byte covered by a string of ``span`` bytes that also starts anywhere else.
 
@@ -175,17 +193,6 @@ def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
 
         return ask
 
-    def answer(group: pd.DataFrame) -> pd.DataFrame:
-        sent = [_unpacked(n) for n in group["names"]]
-        names = np.concatenate(sent)
-        _, first, index, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
-        again, chosen = count[index] > 1, np.zeros(len(names), dtype=bool)
-        chosen[first] = True
-        cuts = np.cumsum([len(n) for n in sent])[:-1]
-        bits = [np.packbits([a, c], axis=1).tobytes() for a, c in zip(np.split(again, cuts), np.split(chosen, cuts))]
-        found = [bool(a.any()) for a in np.split(again, cuts)]
-        return group.assign(repeated=bits).loc[found, ["part", "block", "round", "repeated"]]
-
     def finish(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         if not len(group):
             return pd.DataFrame({"doc_id": [], "n_bytes": [], "spans": [], "kept": []})
@@ -203,7 +210,7 @@ def remove_repeats(docs: DataFrame, span: int = 200) -> DataFrame:
     answers = docs.sparkSession.createDataFrame([], ANSWERS)
     for nth in (1, 2, 3):
         names = grouped.cogroup(answers.groupBy("block")).applyInPandas(asking(nth), NAMES)
-        answers = answers.unionByName(names.groupBy("part").applyInPandas(answer, ANSWERS))
+        answers = answers.unionByName(names.groupBy("part").applyInPandas(_compared, ANSWERS))
     return grouped.cogroup(answers.groupBy("block")).applyInPandas(
         finish, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
