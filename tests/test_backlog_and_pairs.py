@@ -91,3 +91,13 @@ def test_lost_documents_are_recovered_once(spark):
     once = merge_documents(stored, lost)
     assert {r._id: r.priceInfo.price for r in once.collect()} == {"b": 5.0, "c": 0.0, "k6": 6.0, "k0": 7.0, "k1": 8.0, "k2": 9.0}
     assert sorted(map(str, merge_documents(once, lost).collect())) == sorted(map(str, once.collect()))
+
+
+def test_merged_documents_are_worked_out_once(spark):
+    kind = "_id string, priceInfo struct<key: string>, operation struct<op_type: int>"
+    stored = spark.createDataFrame([("s1", ("a",), (1,)), ("s2", ("b",), (1,)), ("s3", (None,), (1,))], kind)
+    rows = [(7, 1, 0, ("a",), (2,)), (8, 2, 0, ("a",), (3,))]
+    replayed = spark.createDataFrame(rows, "batch_id long, msg_offset long, msg_partition int, priceInfo struct<key: string>, operation struct<op_type: int>")
+    merged = merge_documents(stored, replayed)
+    assert sorted((r["_id"], r["operation"]["op_type"]) for r in merged.collect()) == [("a", 3), ("s2", 1), ("s3", 1)]
+    assert "Aggregate" not in merged._jdf.queryExecution().executedPlan().toString()

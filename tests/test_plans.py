@@ -51,3 +51,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert ticks_scan and all("msg_key" not in line and "topic" not in line for line in ticks_scan)
     filtered = _plan(signals.ticker_filter(spark, sf001))
     assert "EqualTo(PRICE_INFO.ticker,QZV)" in filtered
+
+
+def test_replayed_documents_read_the_topic_once(spark, sf001):
+    plan = _plan(replay.replay_signal_documents(spark, sf001))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "tick_messages" in line]) == 1
