@@ -18,8 +18,8 @@ def bursts(ticks: DataFrame, gap_seconds: float = 10.0) -> DataFrame:
     moments = ticks.groupBy(*order).agg(F.count(F.lit(1)).alias("n"), F.min("price").alias("low"), F.max("price").alias("high"))
     apart = F.unix_micros("next.issued_ts") - F.unix_micros("issued_ts")
     goes_on = (F.col("next.ticker") == F.col("ticker")) & (apart <= int(gap_seconds * 1_000_000))
-    ends = F.when(goes_on, 0).otherwise(1).alias("ends")
-    numbered = with_total_and_next(with_total_and_next(moments, order).select(*moments.columns, ends), order, F.col("ends"))
+    ends = F.when(goes_on, 0).otherwise(1)
+    numbered = with_total_and_next(moments, order, ends).withColumn("ends", ends)
     return (
         numbered.groupBy("ticker", (F.col("total") - F.col("ends")).alias("run"))
         .agg(
