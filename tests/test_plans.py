@@ -56,3 +56,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_replayed_documents_read_the_topic_once(spark, sf001):
     plan = _plan(replay.replay_signal_documents(spark, sf001))
     assert len([line for line in plan.splitlines() if "FileScan" in line and "tick_messages" in line]) == 1
+
+
+@pytest.mark.parametrize("name", ["band_asof", "asof_signals"])
+def test_as_of_bands_need_no_shuffle_by_record(spark, sf001, name):
+    assert "hashpartitioning(msg_partition" not in _plan(JOBS[name](spark, sf001))

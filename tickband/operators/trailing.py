@@ -87,26 +87,19 @@ def _carry(hist: DataFrame, probe_buckets: DataFrame, lookback: int) -> DataFram
         .groupBy("ticker", "bucket")
         .agg(F.collect_list(row).alias("rows"))
     )
+    # Filled and asked buckets are dealt by ticker once, for both windows.
+    asked = probe_buckets.select("ticker", "bucket", F.lit(None).cast(per_bucket.schema["rows"].dataType).alias("rows"))
+    both = per_bucket.withColumn("kind", F.lit(1)).unionByName(asked.withColumn("kind", F.lit(0))).repartition("ticker")
     # Every non-empty bucket holds at least one row, so the newest rows up to
     # and including a bucket lie within it and its lookback - 1 predecessors.
-    by_bucket = Window.partitionBy("ticker").orderBy(F.col("bucket").asc_nulls_first())
-    upto = per_bucket.select(
-        "ticker",
-        "bucket",
-        F.slice(
-            F.sort_array(F.flatten(F.collect_list("rows").over(by_bucket.rowsBetween(1 - lookback, 0))), asc=False),
-            1,
-            lookback,
-        ).alias("upto"),
-        F.lit(1).alias("kind"),
-    )
-    asked = probe_buckets.select("ticker", "bucket", F.lit(None).cast(upto.schema["upto"].dataType).alias("upto"),
-                                 F.lit(0).alias("kind"))
+    by_bucket = Window.partitionBy("ticker", "kind").orderBy(F.col("bucket").asc_nulls_first())
+    rows = F.flatten(F.collect_list("rows").over(by_bucket.rowsBetween(1 - lookback, 0)))
+    upto = F.when(F.col("kind") == 1, F.slice(F.sort_array(rows, asc=False), 1, lookback))
     ordered = Window.partitionBy("ticker").orderBy(F.col("bucket").asc_nulls_first(), "kind").rowsBetween(
         Window.unboundedPreceding, -1
     )
     return (
-        upto.unionByName(asked)
+        both.select("ticker", "bucket", "kind", upto.alias("upto"))
         .withColumn("carry", F.last("upto", ignorenulls=True).over(ordered))
         .where(F.col("kind") == 0)
         .select("ticker", "bucket", F.coalesce("carry", F.array()).alias("carry"))
@@ -126,12 +119,15 @@ def _frame_stats(rows: DataFrame, lo: int, hi: int, z: float) -> DataFrame:
 
 def asof_bands(ticks: DataFrame, history: DataFrame, lookback: int = DEFAULTS.lookback,
                z: float = DEFAULTS.z, prefix_chars: int | None = None,
-               bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+               bucket_rows: int = BUCKET_ROWS, record: list[str] | None = None) -> DataFrame:
     """Band of each tick from its ticker's history issued strictly before it.
 
     ``ticks`` needs ticker and timeissued plus any columns to keep;
     ``history`` has rowkey, ticker, timeissued and p (usable price or null).
     Times compare as text. Ticks without candidates get n = 0 and nulls.
+    With ``record``, columns that identify a tick, ``ticks`` may hold copies and
+    one of each is returned. Copies meet where bands are built, so they need no
+    shuffle of their own.
     """
     hist = (
         history.where(F.col("ticker").isNotNull() & F.col("timeissued").isNotNull())
@@ -157,7 +153,10 @@ def asof_bands(ticks: DataFrame, history: DataFrame, lookback: int = DEFAULTS.lo
     )
     rows = hist_rows.withColumn("payload", F.col("payload").cast(probe_rows.schema["payload"].dataType))
     stats = _frame_stats(rows.unionByName(probe_rows), 1 - lookback, 0, z)
-    return stats.where("is_probe").select("payload.*", "ticker", "timeissued", *BAND_COLUMNS)
+    found = stats.where("is_probe").select("payload.*", "ticker", "timeissued", "bucket", *BAND_COLUMNS)
+    if record:
+        found = found.dropDuplicates(["ticker", "bucket", *record])
+    return found.drop("bucket")
 
 
 def rolling_bands(history: DataFrame, lookback: int = DEFAULTS.lookback, z: float = DEFAULTS.z,
