@@ -58,6 +58,6 @@ def test_replayed_documents_read_the_topic_once(spark, sf001):
     assert len([line for line in plan.splitlines() if "FileScan" in line and "tick_messages" in line]) == 1
 
 
-@pytest.mark.parametrize("name", ["band_asof", "asof_signals"])
+@pytest.mark.parametrize("name", ["band_asof", "asof_signals", "lookahead_signal_diff"])
 def test_as_of_bands_need_no_shuffle_by_record(spark, sf001, name):
     assert "hashpartitioning(msg_partition" not in _plan(JOBS[name](spark, sf001))
