@@ -229,6 +229,17 @@ def test_literal_documents_have_ids_of_their_own(spark, live):
     assert docs.count() == docs.select("_id").distinct().count() == 4
 
 
+def test_literal_documents_of_a_backlog_stay_within_their_trigger_interval(spark, live):
+    # Made up for the test: two ticks in one interval of two seconds and one in the next, all signalling.
+    rows = [(1, 0, "k1,VOD,2026-03-16T07:00:00,110"), (2, 1, "k2,VOD,2026-03-16T07:00:01,90"), (3, 2, "k3,VOD,2026-03-16T07:00:02,110")]
+    batch = _ticks(spark, rows).select("msg_partition", "msg_offset", "msg_ts", "msg_value").withColumn("op_time", F.lit("1773644400000"))
+    job = SignalJob(history_path=live["history"], out_root=live["out"], mode="literal")
+    job.process(batch, 0)
+    job.process(batch, 1, by_interval=True)
+    docs = spark.read.parquet(job.outputs()["documents"])
+    assert [r["count"] for r in docs.groupBy("batch_id").count().orderBy("batch_id").collect()] == [9, 5]
+
+
 def test_another_checkpoint_cannot_replace_earlier_output(spark, live):
     _ticks(spark, [(1, 0, "k1,VOD,2026-03-16T07:00:00,110")]).coalesce(1).write.mode("append").parquet(live["topic"])
     before = spark.read.parquet(_run(spark, live)["signals"]).collect()
