@@ -240,6 +240,12 @@ def test_literal_documents_of_a_backlog_stay_within_their_trigger_interval(spark
     assert [r["count"] for r in docs.groupBy("batch_id").count().orderBy("batch_id").collect()] == [9, 5]
 
 
+def test_the_first_micro_batch_is_scored_against_the_history(spark, sf001):
+    got = streams.live_band_state(spark, sf001)
+    assert {r[0] for r in got.select("batch_id").distinct().collect()} == {0}
+    assert_frames_match(got.drop("batch_id"), S.classify_signals(spark, sf001).toPandas(), key=RECORD)
+
+
 def test_another_checkpoint_cannot_replace_earlier_output(spark, live):
     _ticks(spark, [(1, 0, "k1,VOD,2026-03-16T07:00:00,110")]).coalesce(1).write.mode("append").parquet(live["topic"])
     before = spark.read.parquet(_run(spark, live)["signals"]).collect()

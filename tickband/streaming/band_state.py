@@ -132,4 +132,6 @@ class BandState:
         begun = carried.select("ticker", F.lit(None).cast("long").alias("batch_id"), "rowkey", "timeissued", "p", F.lit(True).alias("newest"))
         newest = begun.unionByName(ranked.where("newest"))
         older = ranked.where("NOT newest").join(newest.select("ticker", "rowkey"), ["ticker", "rowkey"], "left_semi")
-        return newest.unionByName(older).repartition("ticker").sortWithinPartitions("ticker", F.col("batch_id").asc_nulls_first())
+        # Dealt by a hash of the ticker: a repartition by the ticker itself is left out as done, though the united parts are dealt differently.
+        dealt = newest.unionByName(older).repartition(F.xxhash64("ticker"))
+        return dealt.sortWithinPartitions("ticker", F.col("batch_id").asc_nulls_first())
