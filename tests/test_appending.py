@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.compare import assert_frames_match, near_bound, oracle
+from tickband.operators import appending
+from tickband.operators import ticks as T_
 from tickband.operators.appending import explode_cover, explode_path
+from tickband.operators.bands import classify
+from tickband.plans import inputs as I
 from tickband.plans import replay as R
 from tickband.sources.tables import DOCUMENT_SCHEMA, TICK_MESSAGE_SCHEMA
 
@@ -120,3 +124,19 @@ def test_path_meets_each_covering_node_once(spark):
     for x in range(16):
         for level in range(height + 1):
             assert path[(x, level)] == x >> level
+
+
+def test_busy_tickers_are_cut_into_stretches_of_batches(spark, rewrites, monkeypatch):
+    """Cuts inside a ticker, and records that come a few at a time, change no band."""
+    monkeypatch.setattr(appending, "SPAN_BATCHES", 1)
+    ticks = T_.with_batch(I.valid(spark, rewrites))
+    starts = appending.segment_starts(ticks, most=2)
+    assert {r["ticker"]: len(r["starts"]) for r in starts.collect()}["AAA"] >= 2
+    versions = appending.history_versions(I.history_prices(spark, rewrites), ticks)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = classify(appending.replayed_bands(versions, starts)).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    columns = ["batch_id", *I.SCORED_COLUMNS]
+    assert_frames_match(got[columns], oracle("replay_with_history_append", rewrites), key=["msg_partition", "msg_offset"], loose=near_bound)
