@@ -61,3 +61,9 @@ def test_replayed_documents_read_the_topic_once(spark, sf001):
 @pytest.mark.parametrize("name", ["band_asof", "asof_signals", "lookahead_signal_diff"])
 def test_as_of_bands_need_no_shuffle_by_record(spark, sf001, name):
     assert "hashpartitioning(msg_partition" not in _plan(JOBS[name](spark, sf001))
+
+
+@pytest.mark.parametrize("name", ["asof_signals", "lookahead_signal_diff", "rolling_bands", "daily_bands"])
+def test_trailing_bands_are_built_in_one_pass(spark, sf001, name):
+    """No window frame of so many rows back, which would sort and hold all ticks a second time."""
+    assert "RangeFrame, -" not in _plan(JOBS[name](spark, sf001))

@@ -66,6 +66,16 @@ def test_rolling_bucket_widths_agree(spark, sf001):
         assert_frames_match(rolling_bands(hist, bucket_rows=rows), base, key=["rowkey"])
 
 
+def test_bands_do_not_depend_on_how_many_rows_come_at_a_time(spark, odd):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        asof, rolling = R.band_asof(spark, odd).toPandas(), R.rolling_bands(spark, odd).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_frames_match(asof, oracle("band_asof", odd), key=RECORD)
+    assert_frames_match(rolling, oracle("rolling_bands", odd), key=["rowkey"])
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_replay_with_history_append(spark, request, folder):
     d = request.getfixturevalue(folder)

@@ -17,11 +17,9 @@ the ``lookback`` newest history rows of all earlier buckets, found from the
 per-bucket top rows of at most ``lookback`` earlier non-empty buckets. The
 work per task is then bounded by one ticker-bucket plus ``lookback`` rows.
 
-Within a partition a running count ``hidx`` numbers the history rows; a
-probe sorted after ``i`` history rows takes the range frame over
-``hidx`` in ``[i - lookback + 1, i]`` (as-of) or ``[i - lookback, i - 1]``
-(a history row against its predecessors). Probe rows carry a null price, so
-they never enter the statistics.
+Each ticker-bucket is then gone through once in order of issue time, and every
+probe gets the statistics of the ``lookback`` history rows before it. A probe
+comes before the history rows of its own time.
 """
 
 from __future__ import annotations
@@ -30,7 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickband.config import DEFAULTS
-from tickband.operators.bands import BAND_COLUMNS, add_band, stat_columns
+from tickband.operators.bands import BAND_COLUMNS, add_band
+from tickband.operators.sweeps import stats_of_rows_before
 
 # Issue-time prefixes that cut buckets: 'YYYY-MM-DD', 'YYYY-MM-DDTHH', then minute, then second.
 DAY_PREFIX = 10
@@ -106,15 +105,7 @@ def _carry(hist: DataFrame, probe_buckets: DataFrame, lookback: int) -> DataFram
     )
 
 
-def _frame_stats(rows: DataFrame, lo: int, hi: int, z: float) -> DataFrame:
-    """Number history rows per partition and take stats over a range of that numbering."""
-    part = Window.partitionBy("ticker", "bucket")
-    order = part.orderBy(F.col("timeissued").asc_nulls_first(), "kind", "rowkey").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    numbered = rows.withColumn("hidx", F.sum("is_hist").over(order))
-    frame = part.orderBy("hidx").rangeBetween(lo, hi)
-    return add_band(numbered.select("*", *stat_columns(F.col("p"), frame)), z)
+ORDER = ["timeissued", "kind", "rowkey"]  # nulls first
 
 
 def asof_bands(ticks: DataFrame, history: DataFrame, lookback: int = DEFAULTS.lookback,
@@ -139,24 +130,13 @@ def asof_bands(ticks: DataFrame, history: DataFrame, lookback: int = DEFAULTS.lo
         "ticker", "bucket", F.explode("carry").alias("c")
     ).select("ticker", "bucket", "c.timeissued", "c.rowkey", "c.p")
     in_bucket = hist.join(probe_buckets, ["ticker", "bucket"], "left_semi")
-    keep = [c for c in ticks.columns if c not in ("ticker", "timeissued")]
     hist_rows = carry.unionByName(in_bucket).select(
-        "ticker", "bucket", "timeissued", "rowkey", "p",
-        F.lit(1).alias("kind"), F.lit(1).alias("is_hist"), F.lit(False).alias("is_probe"),
-        F.lit(None).alias("payload"),
-    )
-    probe_rows = probes.select(
-        "ticker", "bucket", "timeissued", F.lit(None).cast("string").alias("rowkey"),
-        F.lit(None).cast("double").alias("p"),
-        F.lit(0).alias("kind"), F.lit(0).alias("is_hist"), F.lit(True).alias("is_probe"),
-        F.struct(*keep).alias("payload"),
+        "*", F.lit(1).alias("kind"), F.lit(True).alias("is_hist"), F.lit(False).alias("is_probe")
     )
-    rows = hist_rows.withColumn("payload", F.col("payload").cast(probe_rows.schema["payload"].dataType))
-    stats = _frame_stats(rows.unionByName(probe_rows), 1 - lookback, 0, z)
-    found = stats.where("is_probe").select("payload.*", "ticker", "timeissued", "bucket", *BAND_COLUMNS)
-    if record:
-        found = found.dropDuplicates(["ticker", "bucket", *record])
-    return found.drop("bucket")
+    probe_rows = probes.select("*", F.lit(0).alias("kind"), F.lit(False).alias("is_hist"), F.lit(True).alias("is_probe"))
+    rows = probe_rows.unionByName(hist_rows, allowMissingColumns=True)
+    keep = [*(c for c in ticks.columns if c not in ("ticker", "timeissued")), "ticker", "timeissued"]
+    return add_band(stats_of_rows_before(rows, ["ticker", "bucket"], ORDER, lookback, record or [], keep), z)
 
 
 def rolling_bands(history: DataFrame, lookback: int = DEFAULTS.lookback, z: float = DEFAULTS.z,
@@ -174,6 +154,6 @@ def rolling_bands(history: DataFrame, lookback: int = DEFAULTS.lookback, z: floa
         "ticker", "bucket", F.explode("carry").alias("c")
     ).select("ticker", "bucket", "c.timeissued", "c.rowkey", "c.p", F.lit(False).alias("is_probe"))
     own = hist.select("ticker", "bucket", "timeissued", "rowkey", "p", F.col("p").isNotNull().alias("is_probe"))
-    rows = carry.unionByName(own).withColumns({"kind": F.lit(1), "is_hist": F.lit(1)})
-    stats = _frame_stats(rows, -lookback, -1, z)
-    return stats.where("is_probe").select("rowkey", "ticker", "timeissued", F.col("p").alias("price"), *BAND_COLUMNS)
+    rows = carry.unionByName(own).withColumns({"kind": F.lit(1), "is_hist": F.lit(True)})
+    stats = stats_of_rows_before(rows, ["ticker", "bucket"], ORDER, lookback, [], ["rowkey", "ticker", "timeissued", "p"])
+    return add_band(stats, z).withColumnRenamed("p", "price").select("rowkey", "ticker", "timeissued", "price", *BAND_COLUMNS)
