@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tickband.plans import audits, replay, reports, signals
+from tickband.operators.ticks import parse_records, valid_ticks
+from tickband.plans import audits, inputs, replay, reports, signals
 
 JOBS = {
     **{n: getattr(signals, n) for n in (
@@ -58,6 +59,17 @@ def test_replayed_documents_read_the_topic_once(spark, sf001):
     assert len([line for line in plan.splitlines() if "FileScan" in line and "tick_messages" in line]) == 1
 
 
+def test_messages_are_split_once(spark, sf001):
+    valid = valid_ticks(parse_records(inputs.messages(spark, sf001)))
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
+def test_replayed_ticks_are_shuffled_once(spark, sf001):
+    """By batch and ticker: neither copies of a record nor the lookup of bands need a shuffle of their own."""
+    assert _plan(replay.replay_signal_documents(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("name", ["band_asof", "asof_signals", "lookahead_signal_diff"])
 def test_as_of_bands_need_no_shuffle_by_record(spark, sf001, name):
     assert "hashpartitioning(msg_partition" not in _plan(JOBS[name](spark, sf001))
